@@ -1,0 +1,47 @@
+"""Exactly-once running aggregates kept as per-batch increments.
+
+Each micro-batch is aggregated on its own and written to
+``<folder>/batch_id=<n>``, replacing whatever an earlier attempt of the same
+batch left. The stream's checkpoint records which files form batch n, so a
+restarted query replays that batch with the same rows and overwrites the same
+folder: nothing is counted twice or lost. Readers add up all increments per
+key, which also makes late rows count toward their own (earlier) period.
+
+Each batch writes work proportional to its own size, not to the whole result.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+
+
+def start(stream: DataFrame, aggregate: Callable[[DataFrame], DataFrame], folder: str,
+          checkpoint: str, available_now: bool = True,
+          processing_time: str | None = None) -> StreamingQuery:
+    """Start writing ``aggregate(batch)`` of every micro-batch under ``folder``."""
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        aggregate(batch).write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    if processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    elif available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def merged(spark: SparkSession, folder: str, schema: T.StructType, keys: Sequence[str],
+           sums: Sequence[str]) -> DataFrame:
+    """Sum the increments under ``folder`` per key (empty if no batch has run yet)."""
+    try:
+        increments = spark.read.schema(schema).parquet(folder)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    return increments.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
+
