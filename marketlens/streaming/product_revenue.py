@@ -52,6 +52,13 @@ def publish_daily_product_revenue(spark: SparkSession, state: str) -> DataFrame:
     return spark.read.parquet(f"{state}/daily")
 
 
+DAILY_PRODUCT_REVENUE_SQL = """
+SELECT prod_id, CAST(start_txn_time AS DATE) AS sales_day, CAST(SUM(qty) AS BIGINT) AS total_quantity,
+       CAST(SUM(CAST(qty AS BIGINT) * price) AS BIGINT) AS revenue
+FROM retail_sales GROUP BY 1, 2
+"""
+
+
 def run_stream_daily_product_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream all sale lines of ``base_dir`` into a fresh state folder and return the totals."""
     state = fresh_folder(spark, "daily_product_revenue")

@@ -122,3 +122,15 @@ def test_rankings(small):
     assert sorted(r[5] for r in every if r[0] == "A" and r[5] is not None) == [1, 2, 3, 3]
     assert sorted(r[5] for r in every if r[0] == "B" and r[5] is not None) == [1, 2, 3]
     assert all(r[4] == "N" and r[5] is None for r in every if r[0] == "C")
+
+
+def test_load_matches_input_counts(spark, root):
+    folder = os.path.join(root, "odd")
+    df = diner.load(spark, folder, namespace="diner_load_check")
+    assert_matches_sql(df, folder, diner.LOAD_SQL)
+    again = diner.load(spark, folder, namespace="diner_load_check")
+    assert sorted(rows_of(again)) == sorted(rows_of(df))
+    sales = spark.table("diner_load_check.sales")
+    assert sales.schema.simpleString() == (
+        "struct<customer_id:string,order_date:date,product_id:int>")
+    assert sales.exceptAll(spark.read.parquet(os.path.join(folder, "diner_sales.parquet"))).count() == 0

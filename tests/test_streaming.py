@@ -12,7 +12,7 @@ from marketlens.plans import bank, pizza
 from marketlens.sources.tables import read_table
 from marketlens.streaming import deliveries, ledger, product_revenue
 from marketlens.streaming.sources import table_glob
-from tests.support import rows_of
+from tests.support import CHECKED_SETS, assert_matches_sql, rows_of, schema_of
 
 
 def _arrive_in_chunks(spark, folder, name, target, chunks):
@@ -103,3 +103,25 @@ def test_product_revenue_stream_counts_late_lines(spark, small_root, tmp_path):
 def test_stream_glob_reads_a_single_file(spark, small_root):
     df = spark.read.parquet(table_glob(small_root, "pizza_runner_orders"))
     assert df.count() == read_table(spark, small_root, "pizza_runner_orders").count()
+
+
+STREAM_CASES = {
+    "ledger": (ledger.run_ledger_stream_balance, ledger.LEDGER_BALANCES_SQL,
+               "customer_id bigint, month date, net_txn_amount bigint, closing_balance bigint"),
+    "deliveries": (deliveries.run_stream_clean_deliveries, pizza.CLEAN_RUNNER_ORDERS_SQL,
+                   "order_id bigint, runner_id bigint, pickup_time string, distance double, "
+                   "duration double, cancellation string"),
+    "product_revenue": (product_revenue.run_stream_daily_product_revenue,
+                        product_revenue.DAILY_PRODUCT_REVENUE_SQL,
+                        "prod_id bigint, sales_day date, total_quantity bigint, revenue bigint"),
+}
+
+
+@pytest.mark.parametrize("data_set", CHECKED_SETS)
+@pytest.mark.parametrize("name", sorted(STREAM_CASES))
+def test_stream_jobs_match_reference_sql(spark, root, name, data_set):
+    run, sql, schema = STREAM_CASES[name]
+    folder = os.path.join(root, data_set)
+    df = run(spark, folder)
+    assert schema_of(df) == schema
+    assert_matches_sql(df, folder, sql)
