@@ -33,3 +33,15 @@ def rounded_ratio(numerator: Column, denominator: Column, places: int = 2,
 def dollar_label(amount: Column) -> Column:
     """Money as text such as ``$ 76``; NULL stays NULL."""
     return F.concat(F.lit("$ "), amount.cast("string"))
+
+
+def rounded_ratio_sql(numerator: str, denominator: str, places: int = 2, scale: int = 1) -> str:
+    """SQL (DuckDB) for ``scale * numerator / denominator`` rounded half away from zero.
+
+    Uses integer arithmetic only, so the reference SQL rounds exactly as
+    ``rounded_ratio`` does; the denominator must be positive or zero.
+    """
+    unit = 10 ** places
+    return (f"CASE WHEN {denominator} = 0 THEN NULL ELSE sign({numerator}) * "
+            f"((2 * {unit * scale} * abs({numerator}) + {denominator}) // (2 * {denominator}))"
+            f" / {float(unit)} END")

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.dates import month_start
-from marketlens.functions.numeric import rounded_ratio
+from marketlens.functions.numeric import rounded_ratio, rounded_ratio_sql
 from marketlens.functions.text import normalised
 from marketlens.operators.balance import every_month, running_total
 from marketlens.operators.percentiles import (
@@ -112,8 +112,8 @@ def average_reallocation_days(nodes: DataFrame) -> DataFrame:
     return closed.agg(rounded_ratio(F.sum("days"), F.count("days")).alias("avg_num_days"))
 
 
-AVERAGE_REALLOCATION_DAYS_SQL = """
-SELECT sign(s) * ((200 * abs(s) + n) // (2 * n)) / 100.0 AS avg_num_days
+AVERAGE_REALLOCATION_DAYS_SQL = f"""
+SELECT {rounded_ratio_sql('s', 'n')} AS avg_num_days
 FROM (SELECT SUM(end_date - start_date) AS s, COUNT(*) AS n FROM bank_customer_nodes
       WHERE end_date IS NOT NULL AND end_date <> DATE '9999-12-31')
 """
@@ -134,7 +134,10 @@ def upper_half_reallocations(nodes: DataFrame, regions: DataFrame) -> DataFrame:
     """
     closed = _closed_days(nodes, regions)
     floors = percent_rank_floor(closed.select("region_id", "days"), ["region_id"], "days", "0.5")
-    return (closed.join(floors, "region_id")
+    # At most one floor per row of the region lookup, so the broadcast is
+    # bounded; a shuffle join on a handful of region ids would send each
+    # region's allocations to a single task.
+    return (closed.join(F.broadcast(floors), "region_id")
             .filter(F.col("days") >= F.col("floor"))
             .select("region_id", "region_name", F.col("days").alias("reallocation_days")))
 

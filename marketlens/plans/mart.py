@@ -22,14 +22,14 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.dates import (
     iso_date_text, month_name, parse_day_month_year, sunday_week)
-from marketlens.functions.numeric import rounded_ratio
+from marketlens.functions.numeric import rounded_ratio, rounded_ratio_sql
 from marketlens.functions.segments import age_band, demographic
 from marketlens.operators.ranking import keep_extreme
 from marketlens.operators.shares import share_of, share_within
 from marketlens.sources.catalog import ensure_namespace, replace_table
 from marketlens.sources.tables import read_table
 
-# Date the sustainable-packaging change took effect; comparisons split here.
+# Date of the business change that before/after comparisons split at.
 PIVOT = dt.date(2020, 6, 15)
 RETAIL = "Retail"
 FIRST_WEEK, LAST_WEEK = 1, 53
@@ -63,7 +63,7 @@ def clean_weekly_sales(raw: DataFrame) -> DataFrame:
         rounded_ratio(F.col("sales"), F.col("transactions")).alias("avg_transaction"))
 
 
-_CLEAN_SQL = """
+_CLEAN_SQL = f"""
 WITH p AS (SELECT *, CAST(try_strptime(week_date, '%d/%m/%y') AS DATE) AS d FROM mart_weekly_sales),
 clean AS (
   SELECT week_date AS original_date, strftime(d, '%Y-%m-%d') AS week_date,
@@ -79,9 +79,7 @@ clean AS (
          CASE WHEN segment IS NULL THEN NULL WHEN segment IN ('', 'null') THEN 'Unknown'
               WHEN left(segment, 1) = 'C' THEN 'Couples'
               WHEN left(segment, 1) = 'F' THEN 'Families' END AS demographic,
-         CASE WHEN transactions = 0 OR sales IS NULL THEN NULL
-              ELSE sign(sales) * ((200 * abs(sales) + transactions) // (2 * transactions)) / 100.0
-         END AS avg_transaction,
+         {rounded_ratio_sql('sales', 'transactions')} AS avg_transaction,
          d
   FROM p)
 """
@@ -190,14 +188,8 @@ def platform_share_of_all_sales(raw: DataFrame) -> DataFrame:
                           share_of(F.col("sales"), _all_sales(raw)).alias("sales_percent"))
 
 
-def _half_away(num: str, den: str, places: int, scale: int = 1) -> str:
-    unit = 10 ** places
-    return (f"CASE WHEN {den} = 0 THEN NULL ELSE sign({num}) * "
-            f"((2 * {unit * scale} * abs({num}) + {den}) // (2 * {den})) / {float(unit)} END")
-
-
 PLATFORM_SHARE_OF_ALL_SALES_SQL = _CLEAN_SQL + f"""
-SELECT month_name, platform, {_half_away('s', 't', 2, 100)} AS sales_percent
+SELECT month_name, platform, {rounded_ratio_sql('s', 't', 2, 100)} AS sales_percent
 FROM (SELECT monthname(d) AS month_name, platform, SUM(sales) AS s FROM clean GROUP BY 1, 2),
      (SELECT SUM(sales) AS t FROM mart_weekly_sales)
 """
@@ -214,7 +206,7 @@ def platform_share_by_month(raw: DataFrame) -> DataFrame:
 
 
 PLATFORM_SHARE_BY_MONTH_SQL = _CLEAN_SQL + f"""
-SELECT calendar_year, month_name, platform, {_half_away('s', 't', 2, 100)} AS sales_percent
+SELECT calendar_year, month_name, platform, {rounded_ratio_sql('s', 't', 2, 100)} AS sales_percent
 FROM (SELECT calendar_year, monthname(d) AS month_name, platform, SUM(sales) AS s,
              SUM(SUM(sales)) OVER (PARTITION BY calendar_year, monthname(d)) AS t
       FROM clean GROUP BY 1, 2, 3)
@@ -231,7 +223,7 @@ def demographic_share_by_year(raw: DataFrame) -> DataFrame:
 
 
 DEMOGRAPHIC_SHARE_BY_YEAR_SQL = _CLEAN_SQL + f"""
-SELECT calendar_year, demographic, {_half_away('s', 't', 2, 100)} AS sales_percent
+SELECT calendar_year, demographic, {rounded_ratio_sql('s', 't', 2, 100)} AS sales_percent
 FROM (SELECT calendar_year, demographic, SUM(sales) AS s,
              SUM(SUM(sales)) OVER (PARTITION BY calendar_year) AS t
       FROM clean GROUP BY 1, 2)
@@ -264,7 +256,7 @@ def sales_per_transaction(raw: DataFrame) -> DataFrame:
 
 
 SALES_PER_TRANSACTION_SQL = _CLEAN_SQL + f"""
-SELECT calendar_year, platform, {_half_away('s', 't', 2)} AS average_transaction_size
+SELECT calendar_year, platform, {rounded_ratio_sql('s', 't', 2)} AS average_transaction_size
 FROM (SELECT calendar_year, platform, SUM(sales) AS s,
              SUM(transactions) FILTER (WHERE sales IS NOT NULL) AS t
       FROM clean GROUP BY 1, 2)
@@ -306,7 +298,7 @@ _PAIRS_SQL = _CLEAN_SQL + """
 """
 
 PAIRED_DEMOGRAPHIC_SHARE_SQL = _PAIRS_SQL + f"""
-SELECT calendar_year, demographic, {_half_away('s', 't', 4)} AS sales_percent
+SELECT calendar_year, demographic, {rounded_ratio_sql('s', 't', 4)} AS sales_percent
 FROM (SELECT calendar_year, demographic, SUM(r_sales) AS s FROM pairs GROUP BY 1, 2),
      (SELECT SUM(sales) AS t FROM mart_weekly_sales)
 """
@@ -348,7 +340,7 @@ def paired_mean_transactions(raw: DataFrame) -> DataFrame:
 
 
 PAIRED_MEAN_TRANSACTIONS_SQL = _PAIRS_SQL + f"""
-SELECT calendar_year, r_platform AS platform, {_half_away('s', 'n', 2)} AS average_transaction_size
+SELECT calendar_year, r_platform AS platform, {rounded_ratio_sql('s', 'n', 2)} AS average_transaction_size
 FROM (SELECT calendar_year, r_platform, SUM(r_transactions) AS s, COUNT(r_transactions) AS n
       FROM pairs GROUP BY 1, 2)
 """
@@ -420,7 +412,7 @@ def _comparison_sql(source: str, measure: str, conds: list[str]) -> str:
     return f"""
 , periods AS ({parts})
 SELECT year, total_sales,
-       {_half_away('(total_sales - prev)', 'prev', 2, 100)} AS difference_percent
+       {rounded_ratio_sql('(total_sales - prev)', 'prev', 2, 100)} AS difference_percent
 FROM (SELECT *, LAG(total_sales) OVER (ORDER BY k) AS prev FROM periods)
 """
 
@@ -482,7 +474,7 @@ def before_after_growth(raw: DataFrame, weeks: int = 12, pivot: dt.date = PIVOT)
 
 BEFORE_AFTER_GROWTH_SQL = _CLEAN_SQL + f"""
 SELECT CAST(a AS BIGINT) AS total_sales_after, CAST(b AS BIGINT) AS total_sales_before,
-       {_half_away('(a - b)', 'b', 2, 100)} AS percent_growth
+       {rounded_ratio_sql('(a - b)', 'b', 2, 100)} AS percent_growth
 FROM (SELECT SUM(sales) FILTER (WHERE d >= DATE '2020-06-15' AND d < DATE '2020-09-07') AS a,
              SUM(sales) FILTER (WHERE d >= DATE '2020-03-23' AND d < DATE '2020-06-15') AS b
       FROM clean)

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions.numeric import rounded_ratio
+from marketlens.functions.numeric import rounded_ratio, rounded_ratio_sql
 from marketlens.operators.baskets import triple_support, weighted_line_triples
 from marketlens.operators.ranking import keep_extreme, top_k
 from marketlens.operators.shares import share_of, share_within
@@ -132,15 +132,8 @@ def line_discount_mean(sales: DataFrame) -> DataFrame:
                      .alias("average_discount_value"))
 
 
-def _half_away(num: str, den: str, places: int, scale: int = 1) -> str:
-    """DuckDB expression rounding scale * num / den half away from zero, exactly."""
-    unit = 10 ** places
-    return (f"CASE WHEN {den} = 0 THEN NULL ELSE sign({num}) * "
-            f"((2 * {unit * scale} * abs({num}) + {den}) // (2 * {den})) / {float(unit)} END")
-
-
 LINE_DISCOUNT_MEAN_SQL = f"""
-SELECT {_half_away('s', 'n', 2)} AS average_discount_value
+SELECT {rounded_ratio_sql('s', 'n', 2)} AS average_discount_value
 FROM (SELECT CAST(SUM(discount) AS HUGEINT) AS s, COUNT(discount) AS n FROM retail_sales)
 """
 
@@ -157,7 +150,7 @@ def transaction_discount_mean(sales: DataFrame) -> DataFrame:
 
 
 TRANSACTION_DISCOUNT_MEAN_SQL = f"""
-SELECT {_half_away('s', 'n', 2)} AS average_discount_value
+SELECT {rounded_ratio_sql('s', 'n', 2)} AS average_discount_value
 FROM (SELECT CAST(SUM(COALESCE(d, 0)) AS HUGEINT) AS s, COUNT(*) AS n
       FROM (SELECT txn_id, SUM(discount) AS d FROM retail_sales GROUP BY txn_id))
 """
@@ -171,7 +164,7 @@ def member_transaction_split(sales: DataFrame) -> DataFrame:
 
 
 MEMBER_TRANSACTION_SPLIT_SQL = f"""
-SELECT member, {_half_away('t', 'a', 2, 100)} AS percent_of_transactions
+SELECT member, {rounded_ratio_sql('t', 'a', 2, 100)} AS percent_of_transactions
 FROM (SELECT member, COUNT(DISTINCT txn_id) AS t FROM retail_sales GROUP BY member),
      (SELECT COUNT(DISTINCT txn_id) AS a FROM retail_sales)
 """
@@ -185,7 +178,7 @@ def member_line_revenue(sales: DataFrame) -> DataFrame:
 
 
 MEMBER_LINE_REVENUE_SQL = f"""
-SELECT member, {_half_away('s', 'n', 2)} AS average_revenue_before_discount
+SELECT member, {rounded_ratio_sql('s', 'n', 2)} AS average_revenue_before_discount
 FROM (SELECT member, CAST(SUM(CAST(qty AS BIGINT) * price - discount) AS HUGEINT) AS s,
              COUNT(CAST(qty AS BIGINT) * price - discount) AS n
       FROM retail_sales GROUP BY member)
@@ -310,7 +303,7 @@ def category_list_share(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 def _list_share_sql(keys: str, out: str) -> str:
     return f"""
-SELECT {keys}, {_half_away('n', 'd', 2, 100)} AS {out}
+SELECT {keys}, {rounded_ratio_sql('n', 'd', 2, 100)} AS {out}
 FROM (SELECT {keys}, SUM(CAST(s.qty AS BIGINT) * p.price) AS n
       FROM retail_sales s JOIN retail_product_details p ON s.prod_id = p.product_id
       GROUP BY {keys}),
@@ -345,7 +338,7 @@ WITH r AS (SELECT p.segment_id, p.segment_name, p.product_name,
            FROM retail_sales s JOIN retail_product_details p ON s.prod_id = p.product_id
            GROUP BY p.segment_id, p.segment_name, p.product_id, p.product_name),
 t AS (SELECT *, SUM(n) OVER (PARTITION BY segment_id) AS d FROM r)
-SELECT segment_name, product_name, {_half_away('n', 'd', 2, 100)} AS sales_percent_split FROM t
+SELECT segment_name, product_name, {rounded_ratio_sql('n', 'd', 2, 100)} AS sales_percent_split FROM t
 """
 
 SEGMENT_SHARE_OF_CATEGORY_SQL = f"""
@@ -354,7 +347,7 @@ WITH r AS (SELECT p.category_id, p.category_name, p.segment_name,
            FROM retail_sales s JOIN retail_product_details p ON s.prod_id = p.product_id
            GROUP BY p.category_id, p.category_name, p.segment_id, p.segment_name),
 t AS (SELECT *, SUM(n) OVER (PARTITION BY category_id) AS d FROM r)
-SELECT category_name, segment_name, {_half_away('n', 'd', 2, 100)} AS percent_split FROM t
+SELECT category_name, segment_name, {rounded_ratio_sql('n', 'd', 2, 100)} AS percent_split FROM t
 """
 
 
@@ -368,7 +361,7 @@ def multi_unit_penetration(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 
 MULTI_UNIT_PENETRATION_SQL = f"""
-SELECT prod_id, product_name, {_half_away('n', 'd', 4)} AS penetration
+SELECT prod_id, product_name, {rounded_ratio_sql('n', 'd', 4)} AS penetration
 FROM (SELECT s.prod_id, p.product_name, COUNT(*) FILTER (WHERE s.qty > 1) AS n
       FROM retail_sales s JOIN retail_product_details p ON s.prod_id = p.product_id
       GROUP BY s.prod_id, p.product_name),
@@ -388,7 +381,7 @@ def penetration(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 
 PENETRATION_SQL = f"""
-SELECT prod_id, product_name, {_half_away('n', 'd', 4)} AS penetration
+SELECT prod_id, product_name, {rounded_ratio_sql('n', 'd', 4)} AS penetration
 FROM (SELECT s.prod_id, p.product_name, COUNT(DISTINCT s.txn_id) FILTER (WHERE s.qty >= 1) AS n
       FROM retail_sales s JOIN retail_product_details p ON s.prod_id = p.product_id
       GROUP BY s.prod_id, p.product_name),
@@ -491,7 +484,9 @@ def approximate_daily_transactions(sales: DataFrame, relative_error: float = 0.0
     estimates = lines.groupBy("sales_day").agg(
         F.approx_count_distinct("txn_id", relative_error).alias("estimate"))
     quiet = estimates.filter(F.col("estimate") < exact_below).select("sales_day")
-    exact = (lines.join(quiet, "sales_day", "left_semi").groupBy("sales_day")
+    # One row per calendar day at most, so the broadcast is bounded by the
+    # calendar; a shuffle join keyed by day would put each day in one task.
+    exact = (lines.join(F.broadcast(quiet), "sales_day", "left_semi").groupBy("sales_day")
              .agg(F.count_distinct("txn_id").alias("exact")))
     return (estimates.join(exact, "sales_day", "left")
             .select("sales_day", F.coalesce("exact", "estimate").cast("bigint")
