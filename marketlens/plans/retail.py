@@ -471,13 +471,15 @@ FROM t JOIN retail_product_details x ON t.product_id_1 = x.product_id
 
 # ---------------------------------------------------------------- approximate distinct
 
-def approximate_daily_transactions(sales: DataFrame, relative_error: float = 0.01,
-                                   exact_below: int = 1000) -> DataFrame:
+def approximate_daily_transactions(sales: DataFrame, relative_error: float = 0.015,
+                                   exact_below: int = 200) -> DataFrame:
     """Estimated distinct transactions per calendar day.
 
     Busy days use a HyperLogLog++ estimate (mergeable sketches, so only sketches
-    cross the shuffle). Days whose estimate is under ``exact_below`` are
-    recounted exactly from their own lines, so quiet days are never estimated.
+    cross the shuffle); at 1.5% standard error nearly every day lands within 5%.
+    Days whose estimate is under ``exact_below`` are recounted exactly from their
+    own lines: at this precision an estimate of 200 cannot come from a day with
+    under 100 transactions, so quiet days are never estimated.
     """
     day = F.to_date("start_txn_time").alias("sales_day")
     lines = sales.select(day, "txn_id")

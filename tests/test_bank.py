@@ -109,3 +109,22 @@ def test_load_replaces_tables(spark, root):
         os.path.join(folder, "bank_transactions.parquet")).count()
     assert spark.table("bank_load_check.customer_nodes").schema.simpleString() == (
         "struct<customer_id:bigint,region_id:int,node_id:int,start_date:date,end_date:date>")
+
+
+@pytest.mark.parametrize("data_set", CHECKED_SETS)
+def test_approximate_percentiles_within_one_percent(spark, root, data_set):
+    folder = os.path.join(root, data_set)
+    approx = {r[0]: r[2:] for r in rows_of(bank.run_approximate_reallocation_percentiles(
+        spark, folder))}
+    closed = bank._closed_days(*bank._tables(spark, folder, "customer_nodes", "regions"))
+    days: dict[int, list[int]] = {}
+    for region_id, d in rows_of(closed.select("region_id", "days")):
+        days.setdefault(region_id, []).append(d)
+    assert set(approx) == set(days)
+    for region_id, values in days.items():
+        n = len(values)
+        for q, v in zip((0.5, 0.8, 0.95), approx[region_id]):
+            assert v in values
+            below = sum(x < v for x in values)
+            through = sum(x <= v for x in values)
+            assert below <= q * n + 0.01 * n and through >= q * n - 0.01 * n
