@@ -87,12 +87,16 @@ clean AS (
 CLEAN_WEEKLY_SALES_SQL = _CLEAN_SQL + "SELECT * EXCLUDE (d) FROM clean"
 
 
-def publish_clean_weekly_sales(raw: DataFrame, table: str) -> DataFrame:
-    """Write the clean table as ``table``, replacing any earlier one, and read it back.
+def publish_clean_weekly_sales(raw: DataFrame, namespace: str = "mart",
+                               name: str = "clean_weekly_sales") -> DataFrame:
+    """Write the clean table as ``namespace.name``, replacing any earlier one, and
+    read it back.
 
     The table is partitioned by calendar year so that year filters prune files.
     """
-    replace_table(clean_weekly_sales(raw), table, partition_by=["calendar_year"])
+    ensure_namespace(raw.sparkSession, namespace)
+    table = replace_table(clean_weekly_sales(raw), namespace, name,
+                          partition_by=["calendar_year"])
     return raw.sparkSession.table(table).select(*CLEAN_COLUMNS)
 
 
@@ -502,8 +506,7 @@ PERIOD_COMPARISON_SQL = _CLEAN_SQL + _comparison_sql(
 # ---------------------------------------------------------------- jobs
 
 def run_clean_weekly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    ensure_namespace(spark, "mart")
-    return publish_clean_weekly_sales(_raw(spark, base_dir), "mart.clean_weekly_sales")
+    return publish_clean_weekly_sales(_raw(spark, base_dir))
 
 
 def run_day_of_week(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -67,9 +67,10 @@ FROM pizza_runner_orders
 """
 
 
-def publish(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
-    """Write cleaned rows as table ``table`` (replacing it) and read them back."""
-    replace_table(df, table)
+def publish(df: DataFrame, namespace: str, name: str, columns: list[str]) -> DataFrame:
+    """Write cleaned rows as table ``namespace.name`` (replacing it) and read them back."""
+    ensure_namespace(df.sparkSession, namespace)
+    table = replace_table(df, namespace, name)
     return df.sparkSession.table(table).select(*columns)
 
 
@@ -99,15 +100,13 @@ UNION ALL SELECT 'runner_orders', COUNT(*) FROM pizza_runner_orders
 
 
 def run_clean_customer_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    ensure_namespace(spark, "pizza")
     cleaned = clean_customer_orders(read_table(spark, base_dir, "pizza_customer_orders"))
-    return publish(cleaned, "pizza.clean_customer_orders", CUSTOMER_ORDER_COLUMNS)
+    return publish(cleaned, "pizza", "clean_customer_orders", CUSTOMER_ORDER_COLUMNS)
 
 
 def run_clean_runner_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    ensure_namespace(spark, "pizza")
     cleaned = clean_runner_orders(read_table(spark, base_dir, "pizza_runner_orders"))
-    return publish(cleaned, "pizza.clean_runner_orders", RUNNER_ORDER_COLUMNS)
+    return publish(cleaned, "pizza", "clean_runner_orders", RUNNER_ORDER_COLUMNS)
 
 
 def run_load(spark: SparkSession, base_dir: str) -> DataFrame:

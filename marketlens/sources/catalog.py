@@ -40,12 +40,28 @@ def ensure_namespace(spark: SparkSession, namespace: str, location: str | None =
     spark.sql(stmt)
 
 
-def replace_table(df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
-    """Write ``df`` as Parquet table ``table`` (``namespace.name``), replacing it."""
-    writer = df.write.mode("overwrite").format("parquet")
+def table_location(spark: SparkSession, namespace: str, name: str) -> str:
+    """Storage folder of table ``name`` inside the namespace's location."""
+    base = spark.catalog.getDatabase(_checked(namespace)).locationUri
+    return f"{base.rstrip('/')}/{_checked(name)}"
+
+
+def replace_table(df: DataFrame, namespace: str, name: str,
+                  partition_by: Sequence[str] = ()) -> str:
+    """Write ``df`` as Parquet table ``namespace.name``, replacing it; returns its name.
+
+    The table is stored at an explicit path in the namespace's folder, so a
+    rerun replaces the data even when the catalog no longer lists the table
+    (a new session over the same warehouse) instead of failing on the
+    leftover folder.
+    """
+    table = f"`{_checked(namespace)}`.`{_checked(name)}`"
+    writer = (df.write.mode("overwrite").format("parquet")
+              .option("path", table_location(df.sparkSession, namespace, name)))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(table)
+    return table
 
 
 def written_rows(spark: SparkSession, namespace: str, names: Sequence[str]) -> DataFrame:
@@ -67,5 +83,5 @@ def replace_tables(spark: SparkSession, namespace: str,
     """
     ensure_namespace(spark, namespace, location)
     for name, (df, ddl) in frames.items():
-        replace_table(typed(df, ddl), f"`{namespace}`.`{_checked(name)}`")
+        replace_table(typed(df, ddl), namespace, name)
     return written_rows(spark, namespace, list(frames))

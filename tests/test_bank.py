@@ -128,3 +128,13 @@ def test_approximate_percentiles_within_one_percent(spark, root, data_set):
             below = sum(x < v for x in values)
             through = sum(x <= v for x in values)
             assert below <= q * n + 0.01 * n and through >= q * n - 0.01 * n
+
+
+def test_load_survives_a_forgotten_catalog_entry(spark, root):
+    # A new session over the same warehouse knows no tables but finds their folders.
+    folder = os.path.join(root, "sf0.001")
+    bank.load(spark, folder, namespace="bank_reload_check").collect()
+    spark.sql("DROP TABLE bank_reload_check.customer_nodes")
+    again = dict(rows_of(bank.load(spark, folder, namespace="bank_reload_check")))
+    assert again["customer_nodes"] == spark.read.parquet(
+        os.path.join(folder, "bank_customer_nodes.parquet")).count()
