@@ -14,13 +14,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _triples(items: Column) -> Column:
-    """All (a, b, c) picks from a sorted array with a before b before c."""
-    n = F.size(items)
-    return F.flatten(F.transform(items, lambda a, i: F.flatten(
-        F.transform(F.slice(items, i + 2, n), lambda b, j: F.transform(
-            F.slice(items, i + j + 3, n),
-            lambda c: F.struct(a.alias("a"), b.alias("b"), c.alias("c")))))))
+def _picks(kinds: DataFrame, keep_a: Column | None = None, keep_b: Column | None = None,
+           keep_c: Column | None = None) -> DataFrame:
+    """Every pick (a, b, c) from each sorted ``items`` array, a before b before c.
+
+    Built from chained ``posexplode`` generators, which run in generated code;
+    each position can be pruned by its own condition before the next one is
+    expanded. Returns ``baskets``, ``a``, ``b``, ``c``.
+    """
+    items, size = F.col("items"), F.size("items")
+    first = kinds.select("baskets", "items", F.posexplode(items).alias("i", "a"))
+    if keep_a is not None:
+        first = first.filter(keep_a)
+    later = F.slice(items, F.col("i") + 2, size)
+    second = first.select("baskets", "items", "i", "a", F.posexplode(later).alias("j", "b"))
+    if keep_b is not None:
+        second = second.filter(keep_b)
+    last = F.slice(items, F.col("i") + F.col("j") + 3, size)
+    third = second.select("baskets", "a", "b", F.explode(last).alias("c"))
+    if keep_c is not None:
+        third = third.filter(keep_c)
+    return third
 
 
 def triple_support(lines: DataFrame, basket: str, item: str) -> DataFrame:
@@ -33,9 +47,9 @@ def triple_support(lines: DataFrame, basket: str, item: str) -> DataFrame:
                .agg(F.array_sort(F.collect_set(item)).alias("items")))
     kinds = (baskets.filter(F.size("items") >= 3)
              .groupBy("items").agg(F.count(F.lit(1)).alias("baskets")))
-    picks = kinds.select("baskets", F.explode(_triples(F.col("items"))).alias("t"))
-    return (picks.groupBy(F.col("t.a").alias("item_1"), F.col("t.b").alias("item_2"),
-                          F.col("t.c").alias("item_3"))
+    return (_picks(kinds)
+            .groupBy(F.col("a").alias("item_1"), F.col("b").alias("item_2"),
+                     F.col("c").alias("item_3"))
             .agg(F.sum("baskets").alias("frequency")))
 
 
@@ -59,10 +73,10 @@ def weighted_line_triples(lines: DataFrame, basket: str, item: str, first_min: C
                    .alias("items")))
     kinds = (baskets.filter(F.size("items") >= 3)
              .groupBy("items").agg(F.count(F.lit(1)).alias("baskets")))
-    picks = kinds.select("baskets", F.explode(_triples(F.col("items"))).alias("t"))
-    weight = (F.col("baskets") * F.col("t.a.n_first") * F.col("t.b.n_middle")
-              * F.col("t.c.n_last"))
-    return (picks.filter(weight > 0)
-            .groupBy(F.col("t.a.item").alias("item_1"), F.col("t.b.item").alias("item_2"),
-                     F.col("t.c.item").alias("item_3"))
+    picks = _picks(kinds, F.col("a.n_first") > 0, F.col("b.n_middle") > 0,
+                   F.col("c.n_last") > 0)
+    weight = (F.col("baskets") * F.col("a.n_first") * F.col("b.n_middle")
+              * F.col("c.n_last"))
+    return (picks.groupBy(F.col("a.item").alias("item_1"), F.col("b.item").alias("item_2"),
+                          F.col("c.item").alias("item_3"))
             .agg(F.sum(weight).alias("frequency")))
