@@ -7,13 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.plans.pizza import RUNNER_ORDER_COLUMNS, clean_runner_orders
 from marketlens.session import fresh_folder
-from marketlens.streaming.sources import stream_table, table_glob
+from marketlens.streaming.sources import BACKLOG_FILES_PER_BATCH, stream_table, table_glob
 
 TABLE = "pizza_runner_orders"
 
 
 def start_clean_deliveries(spark: SparkSession, source: str, output: str, checkpoint: str,
-                           max_files_per_trigger: int | None = None,
+                           max_files_per_trigger: int | None = BACKLOG_FILES_PER_BATCH,
                            available_now: bool = True) -> StreamingQuery:
     """Clean delivery files arriving at ``source`` and append them to Parquet ``output``.
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.session import fresh_folder
 from marketlens.streaming import increments
-from marketlens.streaming.sources import stream_table, table_glob
+from marketlens.streaming.sources import BACKLOG_FILES_PER_BATCH, stream_table, table_glob
 
 TABLE = "retail_sales"
 INCREMENT_SCHEMA = T.StructType([
@@ -33,7 +33,7 @@ def daily_increment(batch: DataFrame) -> DataFrame:
 
 
 def start_product_revenue_stream(spark: SparkSession, source: str, state: str,
-                                 max_files_per_trigger: int | None = None,
+                                 max_files_per_trigger: int | None = BACKLOG_FILES_PER_BATCH,
                                  available_now: bool = True) -> StreamingQuery:
     """Stream sale-line files from ``source`` and record daily increments under ``state``."""
     stream = stream_table(spark, source, TABLE, max_files_per_trigger)
