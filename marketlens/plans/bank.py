@@ -356,6 +356,27 @@ FROM filled
 """
 
 
+def balance_range(ledger: DataFrame) -> DataFrame:
+    """Lowest, mean and highest month-end balance per customer, idle months included.
+
+    Sizes the storage a customer needs under allocation schemes based on
+    minimum, average or maximum balance.
+    """
+    balances = closing_balance(ledger)
+    return (balances.groupBy("customer_id")
+            .agg(F.min("closing_balance").alias("min_closing_balance"),
+                 F.avg("closing_balance").alias("avg_closing_balance"),
+                 F.max("closing_balance").alias("max_closing_balance")))
+
+
+BALANCE_RANGE_SQL = f"""
+WITH b AS ({CLOSING_BALANCE_SQL})
+SELECT customer_id, MIN(closing_balance) AS min_closing_balance,
+       AVG(closing_balance) AS avg_closing_balance, MAX(closing_balance) AS max_closing_balance
+FROM b GROUP BY customer_id
+"""
+
+
 # ---------------------------------------------------------------- load
 
 # Declared types of the bank namespace tables.
@@ -469,5 +490,10 @@ def run_closing_balance(spark: SparkSession, base_dir: str) -> DataFrame:
     return closing_balance(ledger)
 
 
+def run_balance_range(spark: SparkSession, base_dir: str) -> DataFrame:
+    (ledger,) = _tables(spark, base_dir, "transactions")
+    return balance_range(ledger)
+
+
 def run_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return load(spark, base_dir)

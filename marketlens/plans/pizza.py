@@ -67,6 +67,32 @@ FROM pizza_runner_orders
 """
 
 
+def runner_speed(deliveries: DataFrame) -> DataFrame:
+    """Per runner: completed deliveries and their mean distance, duration and speed.
+
+    A delivery counts when it was not cancelled and has a distance and a
+    positive duration after cleaning; speed is km per hour per delivery.
+    """
+    clean = clean_runner_orders(deliveries)
+    done = clean.filter(F.col("cancellation").isNull() & F.col("distance").isNotNull()
+                        & (F.col("duration") > 0))
+    speed = F.col("distance") / F.col("duration") * 60
+    return (done.groupBy("runner_id")
+            .agg(F.count(F.lit(1)).alias("deliveries"),
+                 F.avg("distance").alias("avg_distance_km"),
+                 F.avg("duration").alias("avg_duration_min"),
+                 F.avg(speed).alias("avg_speed_kmh")))
+
+
+RUNNER_SPEED_SQL = f"""
+WITH c AS ({CLEAN_RUNNER_ORDERS_SQL})
+SELECT runner_id, COUNT(*) AS deliveries, AVG(distance) AS avg_distance_km,
+       AVG(duration) AS avg_duration_min, AVG(distance / duration * 60) AS avg_speed_kmh
+FROM c WHERE cancellation IS NULL AND distance IS NOT NULL AND duration > 0
+GROUP BY runner_id
+"""
+
+
 def publish(df: DataFrame, namespace: str, name: str, columns: list[str]) -> DataFrame:
     """Write cleaned rows as table ``namespace.name`` (replacing it) and read them back."""
     ensure_namespace(df.sparkSession, namespace)
@@ -109,5 +135,9 @@ def run_clean_runner_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     return publish(cleaned, "pizza", "clean_runner_orders", RUNNER_ORDER_COLUMNS)
 
 
+def run_runner_speed(spark: SparkSession, base_dir: str) -> DataFrame:
+    return runner_speed(read_table(spark, base_dir, "pizza_runner_orders"))
+
+
 def run_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return load(spark, base_dir)

@@ -469,6 +469,27 @@ FROM t JOIN retail_product_details x ON t.product_id_1 = x.product_id
 """
 
 
+# ---------------------------------------------------------------- monthly summary
+
+def monthly_summary(sales: DataFrame) -> DataFrame:
+    """Per calendar month: distinct transactions, units, paid revenue and raw discount."""
+    month = F.trunc(F.to_date("start_txn_time"), "month").alias("month")
+    return (sales.groupBy(month)
+            .agg(F.count_distinct("txn_id").alias("transactions"),
+                 F.sum("qty").cast("bigint").alias("total_quantity"),
+                 F.sum(_paid()).alias("revenue"),
+                 F.sum("discount").alias("total_discount")))
+
+
+MONTHLY_SUMMARY_SQL = """
+SELECT CAST(date_trunc('month', start_txn_time) AS DATE) AS month,
+       COUNT(DISTINCT txn_id) AS transactions, CAST(SUM(qty) AS BIGINT) AS total_quantity,
+       CAST(SUM(CAST(qty AS BIGINT) * price) AS BIGINT) AS revenue,
+       CAST(SUM(discount) AS BIGINT) AS total_discount
+FROM retail_sales GROUP BY 1
+"""
+
+
 # ---------------------------------------------------------------- approximate distinct
 
 def approximate_daily_transactions(sales: DataFrame, relative_error: float = 0.015,
@@ -607,5 +628,9 @@ def run_top_basket_triple(spark: SparkSession, base_dir: str) -> DataFrame:
     return top_basket_triple(*_tables(spark, base_dir, "sales", "products"))
 
 
+def run_monthly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return monthly_summary(*_tables(spark, base_dir, "sales"))
+
+
 def run_approximate_daily_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     return approximate_daily_transactions(*_tables(spark, base_dir, "sales"))

@@ -49,6 +49,9 @@ CASES = {
     "closing_balance": (bank.run_closing_balance, bank.CLOSING_BALANCE_SQL,
                         "customer_id bigint, month date, net_txn_amount bigint, "
                         "closing_balance bigint"),
+    "balance_range": (bank.run_balance_range, bank.BALANCE_RANGE_SQL,
+                      "customer_id bigint, min_closing_balance bigint, avg_closing_balance double, "
+                      "max_closing_balance bigint"),
 }
 
 

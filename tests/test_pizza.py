@@ -18,6 +18,9 @@ CASES = {
                             "order_id bigint, runner_id bigint, pickup_time string, "
                             "distance double, duration double, cancellation string"),
     "load": (pizza.run_load, pizza.LOAD_SQL, "table_name string, rows_written bigint"),
+    "runner_speed": (pizza.run_runner_speed, pizza.RUNNER_SPEED_SQL,
+                     "runner_id bigint, deliveries bigint, avg_distance_km double, "
+                     "avg_duration_min double, avg_speed_kmh double"),
 }
 
 
