@@ -353,8 +353,8 @@ FROM (SELECT calendar_year, r_platform, SUM(r_transactions) AS s, COUNT(r_transa
 def paired_before_after(raw: DataFrame, pivot: dt.date = PIVOT) -> DataFrame:
     """Sales over same-text week pairs dated on or after ``pivot``, and before it.
 
-    The four-week window the analysis was written with compares each date with
-    a window around itself, so it keeps every pair; only the pivot splits them.
+    The established figure's four-week window compares each date with a window
+    around itself, which every pair passes; only the pivot splits them.
     """
     weeks = _week_text_totals(raw)
     after = F.col("date") >= F.lit(pivot)
