@@ -72,6 +72,7 @@ def _ledger(spark, rows):
 
 def test_closing_balance_fills_idle_months(spark):
     d = dt.date
+    # Made-up ledger entries for the test.
     ledger = _ledger(spark, [
         (1, d(2020, 1, 2), "deposit", 312),
         (1, d(2020, 3, 5), " Purchase", 952),

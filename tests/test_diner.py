@@ -58,8 +58,8 @@ def test_matches_reference_sql(spark, root, name, data_set):
 
 @pytest.fixture(scope="module")
 def small(spark):
-    """A three-customer restaurant: ties on the first day, a purchase on the join
-    date, repeated rows and a customer who never joins."""
+    """A made-up three-customer restaurant: ties on the first day, a purchase on
+    the join date, repeated rows and a customer who never joins."""
     d = dt.date
     sales = spark.createDataFrame([
         ("A", d(2021, 1, 1), 1), ("A", d(2021, 1, 1), 2), ("A", d(2021, 1, 7), 2),

@@ -83,6 +83,7 @@ SCHEMA = ("week_date string, region string, platform string, segment string, "
 
 
 def test_segment_and_calendar_decoding(spark):
+    # Made-up weekly rows covering every segment spelling.
     raw = spark.createDataFrame([
         ("6/7/20", "X", "Retail", "C1", "New", 10, 105),
         ("06/07/20", "X", "Retail", "F3", "New", 3, 10),

@@ -35,6 +35,7 @@ def test_matches_reference_sql(spark, root, name, data_set):
 
 
 def test_runner_orders_parse_units(spark):
+    # Made-up deliveries with the spellings seen in hand-entered data.
     rows = [(1, 1, "2020-01-01 18:15:34", "20km", "32 minutes", ""),
             (2, 1, "null", "13.4 km", "27mins", "null"),
             (3, 2, None, "8KM", "10minute", None),
@@ -55,6 +56,7 @@ def test_runner_orders_parse_units(spark):
 
 
 def test_customer_orders_keep_every_row(spark):
+    # Made-up order lines for the test.
     t = dt.datetime(2020, 1, 1, 18, 5, 2)
     rows = [(1, 101, 1, "", "null", t), (1, 101, 1, "", "null", t),
             (2, 102, 2, "2, 6", "NULL", t), (3, 103, 1, None, "1,4", t)]

@@ -100,7 +100,7 @@ def test_matches_reference_sql(spark, root, name, data_set):
     assert_matches_sql(df, folder, sql)
 
 
-LINES = [  # (basket, item, qty): repeats, a zero-quantity line and a two-item basket
+LINES = [  # made-up (basket, item, qty): repeats, a zero-quantity line, a two-item basket
     (1, 10, 1), (1, 20, 2), (1, 30, 1), (1, 40, 3),
     (2, 10, 2), (2, 20, 2), (2, 20, 2), (2, 30, 1),
     (3, 10, 1), (3, 20, 0), (3, 30, 5),
