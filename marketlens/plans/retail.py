@@ -275,45 +275,49 @@ TOP_REVENUE_PRODUCT_PER_SEGMENT_SQL = _extreme_product_sql("segment_name", "s.pr
 TOP_LIST_REVENUE_PRODUCT_PER_CATEGORY_SQL = _extreme_product_sql("category_name", "p.price", "MAX")
 
 
-def _list_share_of_paid(sales: DataFrame, products: DataFrame, keys: list[str],
+def _list_share_of_paid(sales: DataFrame, products: DataFrame, key: str, shown: list[str],
                         out: str) -> DataFrame:
-    """List revenue of each group as a percent of all paid revenue, unknown codes included."""
-    grouped = catalogued_totals(sales, products).groupBy(*keys).agg(
+    """List revenue of each ``key`` group as a percent of all paid revenue, unknown
+    codes included in the denominator; ``shown`` columns label the groups."""
+    grouped = catalogued_totals(sales, products).groupBy(key, *shown).agg(
         F.sum("list_revenue").alias("list_revenue"))
-    return grouped.select(*keys, share_of(F.col("list_revenue"), _all_paid_revenue(sales))
+    return grouped.select(*shown, share_of(F.col("list_revenue"), _all_paid_revenue(sales))
                           .alias(out))
 
 
 def product_list_share(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Each product's list revenue as a percent of all paid revenue."""
-    return _list_share_of_paid(sales, products, ["segment_name", "product_name"],
+    return _list_share_of_paid(sales, products, "prod_id", ["segment_name", "product_name"],
                                "sales_percent_split")
 
 
 def segment_list_share(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Each segment's list revenue as a percent of all paid revenue."""
-    return _list_share_of_paid(sales, products, ["category_name", "segment_name"],
+    return _list_share_of_paid(sales, products, "segment_id", ["category_name", "segment_name"],
                                "percent_split")
 
 
 def category_list_share(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Each category's list revenue as a percent of all paid revenue."""
-    return _list_share_of_paid(sales, products, ["category_name"], "percent_split")
+    return _list_share_of_paid(sales, products, "category_id", ["category_name"],
+                               "percent_split")
 
 
-def _list_share_sql(keys: str, out: str) -> str:
+def _list_share_sql(key: str, shown: str, out: str) -> str:
     return f"""
-SELECT {keys}, {rounded_ratio_sql('n', 'd', 2, 100)} AS {out}
-FROM (SELECT {keys}, SUM(CAST(s.qty AS BIGINT) * p.price) AS n
+SELECT {shown}, {rounded_ratio_sql('n', 'd', 2, 100)} AS {out}
+FROM (SELECT p.{key}, {shown}, SUM(CAST(s.qty AS BIGINT) * p.price) AS n
       FROM retail_sales s JOIN retail_product_details p ON s.prod_id = p.product_id
-      GROUP BY {keys}),
+      GROUP BY p.{key}, {shown}),
      (SELECT SUM(CAST(qty AS BIGINT) * price) AS d FROM retail_sales)
 """
 
 
-PRODUCT_LIST_SHARE_SQL = _list_share_sql("segment_name, product_name", "sales_percent_split")
-SEGMENT_LIST_SHARE_SQL = _list_share_sql("category_name, segment_name", "percent_split")
-CATEGORY_LIST_SHARE_SQL = _list_share_sql("category_name", "percent_split")
+PRODUCT_LIST_SHARE_SQL = _list_share_sql("product_id", "segment_name, product_name",
+                                         "sales_percent_split")
+SEGMENT_LIST_SHARE_SQL = _list_share_sql("segment_id", "category_name, segment_name",
+                                         "percent_split")
+CATEGORY_LIST_SHARE_SQL = _list_share_sql("category_id", "category_name", "percent_split")
 
 
 def product_share_of_segment(sales: DataFrame, products: DataFrame) -> DataFrame:
