@@ -1,18 +1,26 @@
-"""Exactly-once running aggregates kept as per-batch increments.
+"""Exactly-once running aggregates kept as per-batch increments plus snapshots.
 
 Each micro-batch is aggregated on its own and written to
-``<folder>/batch_id=<n>``, replacing whatever an earlier attempt of the same
-batch left. The stream's checkpoint records which files form batch n, so a
-restarted query replays that batch with the same rows and overwrites the same
-folder: nothing is counted twice or lost. Readers add up all increments per
-key, which also makes late rows count toward their own (earlier) period.
+``<root>/batches/gen=<g>/batch_id=<n>`` (``g = n // BATCHES_PER_FOLDER``),
+replacing whatever an earlier attempt of the same batch left. The stream's
+checkpoint records which files form batch n, so a restarted query replays
+that batch with the same rows and overwrites the same folder: nothing is
+counted twice or lost. Readers add up increments per key, which also makes
+late rows count toward their own (earlier) period.
 
-Each batch writes work proportional to its own size, not to the whole result.
+Every ``snapshot_every`` batches the stream itself folds the latest snapshot
+and all newer increments into ``<root>/snapshots/through=<n>``. Readers take
+the latest snapshot and only the increments after it, listing only the
+generation folders that can hold them, so the cost of a read stays bounded
+however long the stream runs. Snapshots are written by the query's own
+batch, never concurrently with another writer, and a replay rewrites the same
+snapshot with the same rows. Nothing is ever deleted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -20,13 +28,82 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+# Batch folders per generation folder; fixed so every reader finds the same folders.
+BATCHES_PER_FOLDER = 1000
+SNAPSHOT_EVERY = 1000
 
-def start(stream: DataFrame, aggregate: Callable[[DataFrame], DataFrame], folder: str,
-          checkpoint: str, available_now: bool = True,
-          processing_time: str | None = None) -> StreamingQuery:
-    """Start writing ``aggregate(batch)`` of every micro-batch under ``folder``."""
+
+def _batch_path(root: str, batch_id: int) -> str:
+    return f"{root}/batches/gen={batch_id // BATCHES_PER_FOLDER}/batch_id={batch_id}"
+
+
+def _latest_snapshot(spark: SparkSession, root: str, schema: T.StructType,
+                     before: int | None = None) -> tuple[int, DataFrame] | None:
+    """The newest snapshot (covering batches before ``before``, if given) as
+    (last batch covered, rows)."""
+    try:
+        snapshots = spark.read.schema(schema).parquet(f"{root}/snapshots")
+    except AnalysisException:
+        return None
+    if before is not None:
+        snapshots = snapshots.filter(F.col("through") < before)
+    through = snapshots.agg(F.max("through")).first()[0]
+    if through is None:
+        return None
+    return through, spark.read.schema(schema).parquet(f"{root}/snapshots/through={through}")
+
+
+def _batches_after(spark: SparkSession, root: str, schema: T.StructType,
+                   after: int) -> list[DataFrame]:
+    """Increments of batches after ``after``, one frame per generation folder."""
+    frames = []
+    gen = (after + 1) // BATCHES_PER_FOLDER
+    while True:
+        try:
+            rows = spark.read.schema(schema).parquet(f"{root}/batches/gen={gen}")
+        except AnalysisException:
+            return frames
+        frames.append(rows.filter(F.col("batch_id") > after))
+        gen += 1
+
+
+def _current(spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str],
+             sums: Sequence[str], through: int | None = None) -> DataFrame | None:
+    latest = _latest_snapshot(spark, root, schema, through)
+    after = latest[0] if latest else -1
+    parts = [latest[1].select(*schema.names)] if latest else []
+    for batch in _batches_after(spark, root, schema, after):
+        if through is not None:
+            batch = batch.filter(F.col("batch_id") <= through)
+        parts.append(batch.select(*schema.names))
+    if not parts:
+        return None
+    rows = reduce(DataFrame.unionByName, parts)
+    return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
+
+
+def merged(spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str],
+           sums: Sequence[str]) -> DataFrame:
+    """Current sums per key: latest snapshot plus newer increments (empty before any batch)."""
+    current = _current(spark, root, schema, keys, sums)
+    return current if current is not None else spark.createDataFrame([], schema)
+
+
+def start(stream: DataFrame, aggregate: Callable[[DataFrame], DataFrame], root: str,
+          checkpoint: str, schema: T.StructType, keys: Sequence[str], sums: Sequence[str],
+          available_now: bool = True, processing_time: str | None = None,
+          snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
+    """Start writing ``aggregate(batch)`` of every micro-batch under ``root``.
+
+    ``schema``, ``keys`` and ``sums`` describe the aggregate's rows, so that the
+    stream can fold its increments into a snapshot every ``snapshot_every``
+    batches.
+    """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        aggregate(batch).write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+        aggregate(batch).write.mode("overwrite").parquet(_batch_path(root, batch_id))
+        if (batch_id + 1) % snapshot_every == 0:
+            folded = _current(batch.sparkSession, root, schema, keys, sums, batch_id)
+            folded.write.mode("overwrite").parquet(f"{root}/snapshots/through={batch_id}")
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if processing_time:
@@ -34,14 +111,3 @@ def start(stream: DataFrame, aggregate: Callable[[DataFrame], DataFrame], folder
     elif available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
-
-
-def merged(spark: SparkSession, folder: str, schema: T.StructType, keys: Sequence[str],
-           sums: Sequence[str]) -> DataFrame:
-    """Sum the increments under ``folder`` per key (empty if no batch has run yet)."""
-    try:
-        increments = spark.read.schema(schema).parquet(folder)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-    return increments.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
-

@@ -34,11 +34,13 @@ def daily_increment(batch: DataFrame) -> DataFrame:
 
 def start_product_revenue_stream(spark: SparkSession, source: str, state: str,
                                  max_files_per_trigger: int | None = BACKLOG_FILES_PER_BATCH,
-                                 available_now: bool = True) -> StreamingQuery:
+                                 available_now: bool = True,
+                        snapshot_every: int = increments.SNAPSHOT_EVERY) -> StreamingQuery:
     """Stream sale-line files from ``source`` and record daily increments under ``state``."""
     stream = stream_table(spark, source, TABLE, max_files_per_trigger)
     return increments.start(stream, daily_increment, f"{state}/increments",
-                            f"{state}/checkpoint", available_now)
+                            f"{state}/checkpoint", INCREMENT_SCHEMA, KEYS, SUMS,
+                            available_now, snapshot_every=snapshot_every)
 
 
 def daily_product_revenue(spark: SparkSession, state: str) -> DataFrame:

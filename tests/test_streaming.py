@@ -73,6 +73,21 @@ def test_ledger_stream_job_matches_batch(spark, small_root):
     assert got == want
 
 
+def test_ledger_snapshots_keep_results_exact(spark, small_root, tmp_path):
+    paths = _arrive_in_chunks(spark, small_root, "bank_transactions", f"{tmp_path}/in", 5)
+    source, state = f"{tmp_path}/source", f"{tmp_path}/state"
+    _stage(spark, paths[:3], source)
+    ledger.start_ledger_stream(spark, source, state, max_files_per_trigger=1,
+                               snapshot_every=2).awaitTermination()
+    _stage(spark, paths[3:], source)
+    ledger.start_ledger_stream(spark, source, state, max_files_per_trigger=1,
+                               snapshot_every=2).awaitTermination()
+    assert sorted(os.listdir(f"{state}/increments/snapshots")) == ["through=1", "through=3"]
+    got = sorted(rows_of(ledger.ledger_balances(spark, state)))
+    want = sorted(rows_of(ledger.run_ledger_stream_balance(spark, small_root)))
+    assert got == want
+
+
 def test_clean_deliveries_stream_survives_restart(spark, small_root, tmp_path):
     paths = _arrive_in_chunks(spark, small_root, "pizza_runner_orders", f"{tmp_path}/in", 3)
     source, out, ckpt = f"{tmp_path}/source", f"{tmp_path}/out", f"{tmp_path}/ckpt"
