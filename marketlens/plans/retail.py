@@ -185,6 +185,32 @@ FROM (SELECT member, CAST(SUM(CAST(qty AS BIGINT) * price - discount) AS HUGEINT
 """
 
 
+def transaction_revenue(sales: DataFrame) -> DataFrame:
+    """Mean paid revenue per transaction before and after its percentage discount,
+    per member flag (NULL its own group).
+
+    The mean of per-transaction sums is the group's grand sum over its number of
+    distinct transactions, so no per-transaction grouping is needed. A NULL
+    discount counts as no discount.
+    """
+    paid = _paid()
+    after = paid * (F.lit(100) - F.coalesce(F.col("discount"), F.lit(0)))
+    txns = F.count_distinct("txn_id")
+    return (sales.groupBy("member")
+            .agg(rounded_ratio(F.sum(paid), txns).alias("avg_revenue_before_discount"),
+                 rounded_ratio(F.sum(after), txns * 100).alias("avg_revenue_after_discount")))
+
+
+TRANSACTION_REVENUE_SQL = f"""
+SELECT member, {rounded_ratio_sql('g', 't', 2)} AS avg_revenue_before_discount,
+       {rounded_ratio_sql('a', '(100 * t)', 2)} AS avg_revenue_after_discount
+FROM (SELECT member, SUM(CAST(qty AS BIGINT) * price) AS g,
+             SUM(CAST(qty AS BIGINT) * price * (100 - COALESCE(discount, 0))) AS a,
+             COUNT(DISTINCT txn_id) AS t
+      FROM retail_sales GROUP BY member)
+"""
+
+
 # ---------------------------------------------------------------- products, segments, categories
 
 def top_products(sales: DataFrame, products: DataFrame, k: int = 3) -> DataFrame:
@@ -568,6 +594,10 @@ def run_member_line_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     return member_line_revenue(*_tables(spark, base_dir, "sales"))
 
 
+def run_transaction_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    return transaction_revenue(*_tables(spark, base_dir, "sales"))
+
+
 def run_top_products(spark: SparkSession, base_dir: str) -> DataFrame:
     return top_products(*_tables(spark, base_dir, "sales", "products"))
 

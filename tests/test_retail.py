@@ -84,6 +84,9 @@ CASES = {
     "top_basket_triple": (retail.run_top_basket_triple, retail.TOP_BASKET_TRIPLE_SQL,
                           "product1 string, product2 string, product3 string, "
                           "frequency bigint"),
+    "transaction_revenue": (retail.run_transaction_revenue, retail.TRANSACTION_REVENUE_SQL,
+                            "member boolean, avg_revenue_before_discount double, "
+                            "avg_revenue_after_discount double"),
     "monthly_summary": (retail.run_monthly_summary, retail.MONTHLY_SUMMARY_SQL,
                         "month date, transactions bigint, total_quantity bigint, revenue bigint, "
                         "total_discount bigint"),
