@@ -9,7 +9,7 @@ runs inside one pipelined stage with no shuffle and keeps every row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.text import (
@@ -93,6 +93,41 @@ GROUP BY runner_id
 """
 
 
+def _topping_ids(listed: str) -> Column:
+    """Explode a comma-separated topping list column into integer ids (junk dropped)."""
+    return F.explode(F.split(F.col(listed), ",")).alias("token")
+
+
+def topping_usage(orders: DataFrame) -> DataFrame:
+    """Per topping id: how many order lines exclude it and how many add it.
+
+    Lists are split on commas; spacing around ids is ignored and tokens that are
+    not whole numbers are dropped. Repeated order lines count each time.
+    """
+    clean = clean_customer_orders(orders)
+    uses = []
+    for listed, kind in (("exclusions", "excluded"), ("extras", "added")):
+        tokens = clean.select(_topping_ids(listed)).select(
+            F.trim(F.col("token")).try_cast("int").alias("topping_id"), F.lit(kind).alias("kind"))
+        uses.append(tokens.filter(F.col("topping_id").isNotNull()))
+    both = uses[0].unionByName(uses[1])
+    return (both.groupBy("topping_id")
+            .agg(F.count_if(F.col("kind") == "excluded").alias("times_excluded"),
+                 F.count_if(F.col("kind") == "added").alias("times_added")))
+
+
+TOPPING_USAGE_SQL = f"""
+WITH c AS ({CLEAN_CUSTOMER_ORDERS_SQL}),
+t AS (SELECT TRY_CAST(trim(x) AS INTEGER) AS topping_id, 'excluded' AS kind
+      FROM c, unnest(string_split(exclusions, ',')) AS u(x)
+      UNION ALL
+      SELECT TRY_CAST(trim(x) AS INTEGER), 'added' FROM c, unnest(string_split(extras, ',')) AS u(x))
+SELECT topping_id, COUNT(*) FILTER (WHERE kind = 'excluded') AS times_excluded,
+       COUNT(*) FILTER (WHERE kind = 'added') AS times_added
+FROM t WHERE topping_id IS NOT NULL GROUP BY topping_id
+"""
+
+
 def publish(df: DataFrame, namespace: str, name: str, columns: list[str]) -> DataFrame:
     """Write cleaned rows as table ``namespace.name`` (replacing it) and read them back."""
     ensure_namespace(df.sparkSession, namespace)
@@ -135,6 +170,10 @@ def run_clean_runner_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     return publish(cleaned, "pizza", "clean_runner_orders", RUNNER_ORDER_COLUMNS)
 
 
+def run_topping_usage(spark: SparkSession, base_dir: str) -> DataFrame:
+    return topping_usage(read_table(spark, base_dir, "pizza_customer_orders"))
+
+
 def run_runner_speed(spark: SparkSession, base_dir: str) -> DataFrame:
     return runner_speed(read_table(spark, base_dir, "pizza_runner_orders"))
 

@@ -18,6 +18,8 @@ CASES = {
                             "order_id bigint, runner_id bigint, pickup_time string, "
                             "distance double, duration double, cancellation string"),
     "load": (pizza.run_load, pizza.LOAD_SQL, "table_name string, rows_written bigint"),
+    "topping_usage": (pizza.run_topping_usage, pizza.TOPPING_USAGE_SQL,
+                      "topping_id int, times_excluded bigint, times_added bigint"),
     "runner_speed": (pizza.run_runner_speed, pizza.RUNNER_SPEED_SQL,
                      "runner_id bigint, deliveries bigint, avg_distance_km double, "
                      "avg_duration_min double, avg_speed_kmh double"),
@@ -64,3 +66,13 @@ def test_customer_orders_keep_every_row(spark):
                                       "exclusions string, extras string, order_time timestamp_ntz")
     got = rows_of(pizza.clean_customer_orders(raw).select("exclusions", "extras"))
     assert got == [(None, None), (None, None), ("2, 6", None), (None, "1,4")]
+
+
+def test_topping_lists_with_uneven_spacing(spark):
+    # Made-up order lines with the list spellings seen in hand-entered data.
+    rows = [(1, 1, 1, "2, 6", "1,4", None), (2, 1, 1, "7 ,9", " 5", None),
+            (3, 1, 1, "null", "", None), (3, 1, 1, "2", "x, 4", None)]
+    raw = spark.createDataFrame(rows, "order_id bigint, customer_id bigint, pizza_id int, "
+                                      "exclusions string, extras string, order_time timestamp_ntz")
+    got = {r[0]: (r[1], r[2]) for r in rows_of(pizza.topping_usage(raw))}
+    assert got == {1: (0, 1), 2: (2, 0), 4: (0, 2), 5: (0, 1), 6: (1, 0), 7: (1, 0), 9: (1, 0)}
