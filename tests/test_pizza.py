@@ -76,3 +76,20 @@ def test_topping_lists_with_uneven_spacing(spark):
                                       "exclusions string, extras string, order_time timestamp_ntz")
     got = {r[0]: (r[1], r[2]) for r in rows_of(pizza.topping_usage(raw))}
     assert got == {1: (0, 1), 2: (2, 0), 4: (0, 2), 5: (0, 1), 6: (1, 0), 7: (1, 0), 9: (1, 0)}
+
+
+@pytest.mark.parametrize("module_name, namespace", [("pizza", "pizza_round_trip"),
+                                                    ("bank", "bank_round_trip")])
+def test_load_round_trips_every_row(spark, root, module_name, namespace):
+    import importlib
+
+    from marketlens.sources.tables import read_table
+    module = importlib.import_module(f"marketlens.plans.{module_name}")
+    folder = os.path.join(root, "odd")
+    module.load(spark, folder, namespace=namespace).collect()
+    tables = getattr(module, f"{module_name.upper()}_TABLES")
+    for name, (raw, _) in tables.items():
+        written = spark.table(f"{namespace}.{name}")
+        source = read_table(spark, folder, raw)
+        assert written.exceptAll(source).count() == 0
+        assert source.exceptAll(written).count() == 0
