@@ -2,7 +2,7 @@
 
 Usage (with spark-submit or plain python)::
 
-    python -m marketlens.cli bank.closing_balance --base-dir /raw --output /reports/balance
+    python -m marketlens bank.closing_balance --base-dir /raw --output /reports/balance
 
 A job name is ``<area>.<job>``, naming the function ``run_<job>`` of
 ``marketlens.plans.<area>`` (areas: diner, pizza, bank, mart, retail) or of
