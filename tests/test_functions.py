@@ -59,3 +59,24 @@ def test_text_cleaning_spellings(spark):
     got = [r[0] for r in df.select(
         number_without_units(null_if_missing(F.col("v"), ("null",)))).collect()]
     assert got == [20.0, 13.4, 25.0, 8.0, 27.0, 10.0, None, None, None, None, 5.0, 0.5, None]
+
+
+def _decode(segment):
+    if segment is None:
+        return None, None
+    if segment in ("", "null"):
+        return "Unknown", "Unknown"
+    last, first = segment[-1], segment[0]
+    bands = {"1": "Young Adults", "2": "Middle Aged", "3": "Retirees", "4": "Retirees"}
+    band = bands.get(last, None if last in "56789" else "Unknown")
+    return band, {"C": "Couples", "F": "Families"}.get(first)
+
+
+def test_segment_decoding_on_every_short_code(spark):
+    from marketlens.functions.segments import age_band, demographic
+    alphabet = ["C", "F", "X", "c", "0", "1", "2", "3", "4", "5", "9", " "]
+    codes = [a + b for a in alphabet for b in alphabet] + alphabet + ["", "null", "NULL", None]
+    df = spark.createDataFrame([(c,) for c in codes], "s string")
+    got = df.select("s", age_band(F.col("s")), demographic(F.col("s"))).collect()
+    for s, band, demo in got:
+        assert (band, demo) == _decode(s), s
