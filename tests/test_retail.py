@@ -148,3 +148,29 @@ def test_approximate_daily_transactions_within_bounds(spark, root):
     close = sum(abs(got[d] - n) <= 0.05 * n for d, n in exact.items())
     assert close >= 0.95 * len(exact)
     assert all(got[d] == n for d, n in exact.items() if n < 100)
+
+
+def test_approximate_daily_transactions_on_busy_days(spark):
+    # Made-up lines: 30 busy days of 2,000 to 8,000 transactions (two lines each)
+    # and 10 quiet days of under 100 transactions.
+    from pyspark.sql import functions as F
+    busy = (spark.range(0, 30 * 8000 * 2, numPartitions=8)
+            .select((F.col("id") / 2).cast("bigint").alias("txn_id"))
+            .withColumn("day", (F.col("txn_id") % 30).cast("int"))
+            .filter((F.col("txn_id") / 30).cast("int") < 2000 + F.col("day") * 200))
+    quiet = (spark.range(0, 10 * 99, numPartitions=2)
+             .select((F.col("id") + 10**9).alias("txn_id"),
+                     (30 + F.col("id") % 10).cast("int").alias("day")))
+    lines = busy.unionByName(quiet).select(
+        "txn_id", F.lit(2101).cast("bigint").alias("prod_id"), F.lit(1).alias("qty"),
+        F.lit(10).alias("price"), F.lit(0).alias("discount"), F.lit(True).alias("member"),
+        F.timestamp_add("DAY", F.col("day"), F.lit("2021-01-01 09:00:00").cast("timestamp_ntz"))
+        .alias("start_txn_time"))
+    got = dict(rows_of(retail.approximate_daily_transactions(lines)))
+    exact = dict(rows_of(lines.groupBy(F.to_date("start_txn_time"))
+                         .agg(F.count_distinct("txn_id"))))
+    assert set(got) == set(exact) and len(exact) == 40
+    close = sum(abs(got[d] - n) <= 0.05 * n for d, n in exact.items())
+    assert close >= 0.95 * len(exact)
+    assert all(got[d] == n for d, n in exact.items() if n < 100)
+    assert any(got[d] != n for d, n in exact.items() if n >= 2000)
