@@ -111,3 +111,22 @@ def start(stream: DataFrame, aggregate: Callable[[DataFrame], DataFrame], root:
     elif available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def superseded_folders(spark: SparkSession, root: str, schema: T.StructType) -> list[str]:
+    """Folders under ``root`` that the newest snapshot makes redundant.
+
+    These are older snapshots and generation folders whose batches all lie at
+    or before the newest snapshot. Readers never touch them again, so an
+    operator (or a retention job) may remove them; this function only lists
+    them and deletes nothing.
+    """
+    latest = _latest_snapshot(spark, root, schema)
+    if latest is None:
+        return []
+    through = latest[0]
+    older = [r[0] for r in spark.read.schema(schema).parquet(f"{root}/snapshots")
+             .select("through").distinct().collect() if r[0] < through]
+    covered_generations = (through + 1) // BATCHES_PER_FOLDER
+    return ([f"{root}/snapshots/through={t}" for t in sorted(older)]
+            + [f"{root}/batches/gen={g}" for g in range(covered_generations)])

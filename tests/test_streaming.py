@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marketlens.plans import bank, pizza
 from marketlens.sources.tables import read_table
-from marketlens.streaming import deliveries, ledger, product_revenue
+from marketlens.streaming import deliveries, increments, ledger, product_revenue
 from marketlens.streaming.sources import table_glob
 from tests.support import CHECKED_SETS, assert_matches_sql, rows_of, schema_of
 
@@ -83,6 +83,9 @@ def test_ledger_snapshots_keep_results_exact(spark, small_root, tmp_path):
     ledger.start_ledger_stream(spark, source, state, max_files_per_trigger=1,
                                snapshot_every=2).awaitTermination()
     assert sorted(os.listdir(f"{state}/increments/snapshots")) == ["through=1", "through=3"]
+    superseded = increments.superseded_folders(spark, f"{state}/increments",
+                                               ledger.INCREMENT_SCHEMA)
+    assert superseded == [f"{state}/increments/snapshots/through=1"]
     got = sorted(rows_of(ledger.ledger_balances(spark, state)))
     want = sorted(rows_of(ledger.run_ledger_stream_balance(spark, small_root)))
     assert got == want
