@@ -11,7 +11,9 @@ from marketlens.plans import bank
 
 
 def test_find_job_by_area_and_name():
+    from marketlens.streaming import ledger
     assert cli.find_job("bank.closing_balance") is bank.run_closing_balance
+    assert cli.find_job("ledger.ledger_stream_balance") is ledger.run_ledger_stream_balance
     with pytest.raises(SystemExit):
         cli.find_job("bank.no_such_job")
 
