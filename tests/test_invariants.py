@@ -70,3 +70,27 @@ def test_results_do_not_depend_on_partitioning(spark, folder):
             sorted(rows_of(bank.closing_balance(ledger.repartition(parts))), key=repr),
         ])
     assert results[0] == results[1]
+
+
+def test_every_job_runs_on_empty_tables(spark, tmp_path):
+    from marketlens.sources.tables import SCHEMAS
+    from marketlens.streaming import deliveries, ledger, product_revenue
+    from tests import test_bank, test_diner, test_mart, test_pizza, test_retail
+    empty = str(tmp_path / "empty")
+    for name, schema in SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(f"{empty}/{name}.parquet")
+    jobs = {f"{m.__name__}.{k}": case[0]
+            for m in (test_bank, test_diner, test_mart, test_pizza, test_retail)
+            for k, case in m.CASES.items()}
+    jobs["ledger"] = ledger.run_ledger_stream_balance
+    jobs["deliveries"] = deliveries.run_stream_clean_deliveries
+    jobs["product_revenue"] = product_revenue.run_stream_daily_product_revenue
+    counts = {name: job(spark, empty).count() for name, job in jobs.items()}
+    assert counts.pop("tests.test_mart.week_numbers_with_match") == 53
+    assert counts.pop("tests.test_mart.missing_weeks") == 53
+    assert counts.pop("tests.test_mart.paired_period_comparison") == 4
+    assert counts.pop("tests.test_mart.period_comparison") == 4
+    singles = [n for n, c in counts.items() if c == 1]
+    assert all(c <= 3 for c in counts.values())
+    # Whole-table figures and loads still return their one row (or one per table).
+    assert "tests.test_retail.total_quantity" in singles
