@@ -8,6 +8,7 @@ The package is organised in layers:
   discrete percentiles, running balances, basket combinations, shares).
 * ``plans``     -- the analyses of each business area, built from the layers above.
 * ``streaming`` -- Structured Streaming jobs that keep results current as rows arrive.
+* ``cli``       -- ``python -m marketlens <area>.<job> --base-dir ... --output ...``.
 
 Every job is a function that returns a lazy DataFrame; nothing is collected
 to the driver, so the same code runs on a laptop and on a large cluster.
