@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.session import fresh_folder
+
 # Rows of a lookup that may be sent to every executor: a few hundred bytes each.
 BROADCAST_ROWS = 50_000
 
 
+def _checkpoint_folder_set(spark: SparkSession) -> None:
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None)
+                                 or f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints")
+
+
 def persisted(df: DataFrame) -> DataFrame:
     """``df`` written once to the cluster's shared checkpoint folder and read from there.
 
@@ -16,15 +25,19 @@ def persisted(df: DataFrame) -> DataFrame:
     the context names one, a folder inside the warehouse is used, which the
     executors share as well. A lost executor costs no recomputation.
     """
-    spark = df.sparkSession
-    context = spark.sparkContext
-    if not context.getCheckpointDir():
-        folder = (spark.conf.get("spark.checkpoint.dir", None)
-                  or f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints")
-        context.setCheckpointDir(folder)
+    _checkpoint_folder_set(df.sparkSession)
     return df.checkpoint()
 
 
+def rewritten(df: DataFrame) -> DataFrame:
+    """``df`` written as Parquet to a new folder beside the checkpoints and read again."""
+    spark = df.sparkSession
+    _checkpoint_folder_set(spark)
+    folder = fresh_folder(spark, "corpus")
+    df.write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def small_side(lookup: DataFrame) -> DataFrame:
     """``lookup`` marked for broadcast if it has few rows, else as it is (a shuffled join)."""
     few = lookup.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS

@@ -31,23 +31,26 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def _block_words(data: np.ndarray, lower: bool) -> tuple[np.ndarray, np.ndarray]:
+def _block_words(data: np.ndarray, prefix: int | None) -> tuple[np.ndarray, np.ndarray]:
     """Starts and hashes of the words in a block of bytes."""
     space = _IS_SPACE[data]
     edges = np.flatnonzero(np.diff(np.concatenate(([True], space, [True])).astype(np.int8)))
     starts, ends = edges[::2], edges[1::2]
+    if prefix:
+        ends = np.minimum(ends, starts + prefix)
     size = 1 << max(10, int(len(data)).bit_length())
-    values = _BYTE_VALUES[_LOWER[data] if lower else data] * _powers(_BASE, size)[:len(data)]
+    values = _BYTE_VALUES[_LOWER[data]] * _powers(_BASE, size)[:len(data)]
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)))
     inverse = _powers(pow(_BASE, -1, 1 << 64), size)
     return starts, mix((sums[ends] - sums[starts]) * inverse[starts])
 
 
-def text_words(texts: list[str | None], lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+def text_words(texts: list[str | None], prefix: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words of ``texts`` in order, and where each text's words begin.
 
     Words stand between ASCII white space; only A-Z are lower-cased. Text i has
-    the words ``bounds[i]:bounds[i + 1]``. Bytes are read in blocks that end at
+    the words ``bounds[i]:bounds[i + 1]``. With ``prefix`` only so many leading
+    bytes of each word count. Bytes are read in blocks that end at
     white space, so memory stays bounded however long a text is.
     """
     encoded = [(text or "").encode("utf-8", "replace") for text in texts]
@@ -58,7 +61,7 @@ def text_words(texts: list[str | None], lower: bool = True) -> tuple[np.ndarray,
         end = min(at + BLOCK_BYTES, len(data))
         while end < len(data) and not _IS_SPACE[data[end - 1]]:
             end += 1
-        found, values = _block_words(data[at:end], lower)
+        found, values = _block_words(data[at:end], prefix)
         starts.append(found + at)
         hashes.append(values)
         at = end
