@@ -20,10 +20,10 @@ GOOD_PER_BAD = 10
 
 # Shares that run high in text that is no prose; every one is a rule of its own.
 RULES: dict[str, Callable[[], Column]] = {
-    "symbols_per_word": lambda: F.col("n_symbols") / F.col("n_words"),
-    "upper_case": lambda: F.col("n_upper") / F.col("word_chars"),
-    "repeated_words": lambda: F.col("n_repeat_words") / F.col("n_words"),
-    "repeated_lines": lambda: F.col("n_dup_lines") / F.col("n_lines"),
+    "symbols_per_word": lambda: F.try_divide("n_symbols", "n_words"),
+    "upper_case": lambda: F.try_divide("n_upper", "word_chars"),
+    "repeated_words": lambda: F.try_divide("n_repeat_words", "n_words"),
+    "repeated_lines": lambda: F.try_divide("n_dup_lines", "n_lines"),
 }
 
 
@@ -95,7 +95,7 @@ def base_failed() -> Column:
 
 
 def _steps(rule: str) -> Column:
-    return F.coalesce(F.floor(F.try_multiply(RULES[rule](), F.lit(STEPS))), F.lit(0)).cast("long")
+    return F.coalesce(F.floor(RULES[rule]() * STEPS), F.lit(0)).cast("long")
 
 
 def _tail_is_small(rejected: Column, good: Column, limit: float, tests: Column) -> Column:
