@@ -23,7 +23,8 @@ def _templates(line: Column) -> Column:
     longer line has one template for each stretch left open. Lines under four
     tokens have none, as they recur by chance.
     """
-    tokens = F.split(F.trim(F.regexp_replace(line, r"[^\x20\x09-\x0D]*[0-9][^\x20\x09-\x0D]*", "*")), r"[\x20\x09-\x0D]+")
+    fixed = F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"[^\x20\x09-\x0D]*[0-9][^\x20\x09-\x0D]*", "*"))
+    tokens = F.split(F.trim(F.coalesce(fixed, line)), r"[\x20\x09-\x0D]+")
 
     def leaves(token: Column) -> Column:
         n = F.size(token)
