@@ -10,24 +10,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Wide enough for any 64-bit sum multiplied by 10,000; the quotient of two
-# such decimals keeps at least 14 fractional digits, far past the reported
-# places, so rounding the decimal quotient is exact.
-_WIDE = "decimal(24,0)"
+_WHOLE = "decimal(38,0)"
 
 
 def rounded_ratio(numerator: Column, denominator: Column, places: int = 2,
                   scale: int = 1) -> Column:
-    """``scale * numerator / denominator`` rounded half away from zero.
+    """``scale * numerator / denominator`` rounded half away from zero, once.
 
     NULL when either side is NULL or the denominator is 0. Both sides must be
-    integral (counts or sums of whole amounts).
+    integral (counts or sums of whole amounts). Works in whole numbers: half the
+    denominator is added to the numerator, which is then divided without rest.
     """
-    num = numerator.cast(_WIDE)
-    if scale != 1:
-        num = num * F.lit(scale).cast(_WIDE)
-    quotient = F.try_divide(num, denominator.cast(_WIDE))
-    return F.round(quotient, places).cast("double")
+    n, d = numerator.cast(_WHOLE), denominator.cast(_WHOLE)
+    unit = 10 ** places
+    doubled = F.abs(n) * F.lit(2 * scale * unit) + F.abs(d)
+    steps = F.call_function("div", doubled, F.nullif(F.abs(d), F.lit(0)) * F.lit(2))
+    return F.signum(n) * F.signum(d) * steps.cast("double") / F.lit(float(unit))
 
 
 def dollar_label(amount: Column) -> Column:

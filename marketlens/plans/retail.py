@@ -522,28 +522,16 @@ FROM retail_sales GROUP BY 1
 
 # ---------------------------------------------------------------- approximate distinct
 
-def approximate_daily_transactions(sales: DataFrame, relative_error: float = 0.015,
-                                   exact_below: int = 200) -> DataFrame:
-    """Estimated distinct transactions per calendar day.
-
-    Busy days use a HyperLogLog++ estimate (mergeable sketches, so only sketches
-    cross the shuffle); at 1.5% standard error nearly every day lands within 5%.
-    Days whose estimate is under ``exact_below`` are recounted exactly from their
-    own lines: at this precision an estimate of 200 cannot come from a day with
-    under 100 transactions, so quiet days are never estimated.
+def approximate_daily_transactions(sales: DataFrame) -> DataFrame:
+    """Estimated distinct transactions per calendar day, in one scan.
+
+    Only one sketch per day and task crosses the shuffle. A sketch holds up to
+    4,096 ids as they are, so quieter days are exact; on busier ones the standard
+    error is 1.6%.
     """
-    day = F.to_date("start_txn_time").alias("sales_day")
-    lines = sales.select(day, "txn_id")
-    estimates = lines.groupBy("sales_day").agg(
-        F.approx_count_distinct("txn_id", relative_error).alias("estimate"))
-    quiet = estimates.filter(F.col("estimate") < exact_below).select("sales_day")
-    # One row per calendar day at most, so the broadcast is bounded by the
-    # calendar; a shuffle join keyed by day would put each day in one task.
-    exact = (lines.join(F.broadcast(quiet), "sales_day", "left_semi").groupBy("sales_day")
-             .agg(F.count_distinct("txn_id").alias("exact")))
-    return (estimates.join(exact, "sales_day", "left")
-            .select("sales_day", F.coalesce("exact", "estimate").cast("bigint")
-                    .alias("approx_transactions")))
+    sketch = F.theta_sketch_estimate(F.theta_sketch_agg("txn_id"))
+    return (sales.groupBy(F.to_date("start_txn_time").alias("sales_day"))
+            .agg(F.coalesce(sketch, F.lit(0)).cast("bigint").alias("approx_transactions")))
 
 
 EXACT_DAILY_TRANSACTIONS_SQL = """

@@ -74,21 +74,13 @@ def test_closing_balance_fills_idle_months(spark):
     d = dt.date
     # Made-up ledger entries for the test.
     ledger = _ledger(spark, [
-        (1, d(2020, 1, 2), "deposit", 312),
-        (1, d(2020, 3, 5), " Purchase", 952),
-        (1, d(2020, 3, 17), "DEPOSIT", 324),
-        (1, d(2020, 3, 19), None, 664),
-        (2, d(2020, 4, 1), "deposit", None),
+        (7, d(2021, 2, 10), "deposit", 150), (7, d(2021, 2, 20), "withdrawal", 40),
+        (7, d(2021, 4, 3), "DEPOSIT", 75), (7, d(2021, 4, 9), None, 5), (7, d(2021, 4, 11), " purchase", 20),
+        (8, d(2021, 5, 1), "deposit", None),
     ])
-    got = {(r.customer_id, r.month): (r.net_txn_amount, r.closing_balance)
+    got = {(r.customer_id, r.month.month): (r.net_txn_amount, r.closing_balance)
            for r in bank.closing_balance(ledger).collect()}
-    assert got == {
-        (1, d(2020, 1, 1)): (312, 312),
-        (1, d(2020, 2, 1)): (0, 312),
-        (1, d(2020, 3, 1)): (-1292, -980),
-        (1, d(2020, 4, 1)): (0, -980),
-        (2, d(2020, 4, 1)): (0, 0),
-    }
+    assert got == {(7, 2): (110, 110), (7, 3): (0, 110), (7, 4): (50, 160), (7, 5): (0, 160), (8, 5): (0, 0)}
 
 
 def test_percentile_levels_are_exact(spark):

@@ -58,21 +58,17 @@ def test_matches_reference_sql(spark, root, name, data_set):
 
 @pytest.fixture(scope="module")
 def small(spark):
-    """A made-up three-customer restaurant: ties on the first day, a purchase on
-    the join date, repeated rows and a customer who never joins."""
-    d = dt.date
+    """A made-up noodle bar: two items on a first visit, a purchase on the join day,
+    repeated rows, a second and a missing join date, and a customer who never joins."""
+    jan, feb = (lambda day: dt.date(2021, 1, day)), (lambda day: dt.date(2021, 2, day))
     sales = spark.createDataFrame([
-        ("A", d(2021, 1, 1), 1), ("A", d(2021, 1, 1), 2), ("A", d(2021, 1, 7), 2),
-        ("A", d(2021, 1, 10), 3), ("A", d(2021, 1, 11), 3), ("A", d(2021, 1, 11), 3),
-        ("B", d(2021, 1, 1), 2), ("B", d(2021, 1, 2), 2), ("B", d(2021, 1, 4), 1),
-        ("B", d(2021, 1, 11), 1), ("B", d(2021, 1, 16), 3), ("B", d(2021, 2, 1), 3),
-        ("C", d(2021, 1, 1), 3), ("C", d(2021, 1, 1), 3), ("C", d(2021, 1, 7), 3),
-        ("C", d(2021, 1, 7), None),
+        ("kim", jan(3), 6), ("kim", jan(3), 5), ("kim", jan(12), 4), ("kim", jan(15), 5), ("kim", jan(18), 4),
+        ("kim", jan(30), 4), ("lee", jan(5), 4), ("lee", jan(5), 4), ("lee", jan(25), 6), ("lee", feb(3), 6),
+        ("mo", jan(9), 5), ("mo", jan(9), None),
     ], "customer_id string, order_date date, product_id int")
-    menu = spark.createDataFrame([(1, "sushi", 10), (2, "curry", 15), (3, "ramen", 12)],
+    menu = spark.createDataFrame([(4, "sushi", 9), (5, "udon", 11), (6, "tofu", 6)],
                                  "product_id int, product_name string, price int")
-    members = spark.createDataFrame([("A", d(2021, 1, 7)), ("B", d(2021, 1, 9)),
-                                     ("B", d(2021, 3, 1)), ("B", None)],
+    members = spark.createDataFrame([("kim", jan(15)), ("lee", dt.date(2021, 6, 1)), ("lee", jan(20)), ("lee", None)],
                                     "customer_id string, join_date date")
     return sales, menu, members
 
@@ -83,45 +79,40 @@ def _as_dict(df):
 
 def test_spend_and_points(small):
     sales, menu, _ = small
-    assert _as_dict(diner.total_spend(sales, menu)) == {"A": "$ 76", "B": "$ 74", "C": "$ 36"}
-    assert _as_dict(diner.points(sales, menu)) == {"A": 860, "B": 940, "C": 360}
+    assert _as_dict(diner.total_spend(sales, menu)) == {"kim": "$ 55", "lee": "$ 30", "mo": "$ 11"}
+    assert _as_dict(diner.points(sales, menu)) == {"kim": 820, "lee": 480, "mo": 110}
 
 
 def test_first_and_favourite_items(small):
     sales, menu, _ = small
-    assert _as_dict(diner.first_visit_items(sales, menu)) == {
-        "A": "curry,sushi", "B": "curry", "C": "ramen"}
-    assert _as_dict(diner.most_ordered_items(sales, menu)) == {
-        "A": "ramen", "B": "curry,ramen,sushi", "C": "ramen"}
-    assert _as_dict(diner.least_ordered_items(sales, menu)) == {
-        "A": "sushi", "B": "curry,ramen,sushi", "C": "ramen"}
-    assert rows_of(diner.most_ordered_item(sales, menu)) == [("ramen", 8)]
+    assert _as_dict(diner.first_visit_items(sales, menu)) == {"kim": "tofu,udon", "lee": "sushi", "mo": "udon"}
+    assert _as_dict(diner.most_ordered_items(sales, menu)) == {"kim": "sushi", "lee": "sushi,tofu", "mo": "udon"}
+    assert _as_dict(diner.least_ordered_items(sales, menu)) == {"kim": "tofu", "lee": "sushi,tofu", "mo": "udon"}
+    assert rows_of(diner.most_ordered_item(sales, menu)) == [("sushi", 5)]
 
 
 def test_membership_windows(small):
     sales, menu, members = small
-    assert _as_dict(diner.items_before_joining(sales, menu, members)) == {
-        "A": "curry,sushi", "B": "sushi"}
-    assert _as_dict(diner.items_on_joining(sales, menu, members)) == {"A": "curry", "B": "sushi"}
-    assert _as_dict(diner.pre_member_spend(sales, menu, members)) == {
-        "A": (2, "$ 25"), "B": (3, "$ 40")}
-    assert _as_dict(diner.promo_points_after_joining(sales, menu, members)) == {
-        "A": 1020, "B": 320}
-    assert _as_dict(diner.promo_points_through_cutoff(sales, menu, members)) == {
-        "A": 1370, "B": 820}
+    assert _as_dict(diner.items_before_joining(sales, menu, members)) == {"kim": "sushi", "lee": "sushi"}
+    assert _as_dict(diner.items_on_joining(sales, menu, members)) == {"kim": "udon", "lee": "tofu"}
+    assert _as_dict(diner.pre_member_spend(sales, menu, members)) == {"kim": (3, "$ 26"), "lee": (2, "$ 18")}
+    assert _as_dict(diner.promo_points_after_joining(sales, menu, members)) == {"kim": 580, "lee": 120}
+    assert _as_dict(diner.promo_points_through_cutoff(sales, menu, members)) == {"kim": 930, "lee": 480}
 
 
 def test_rankings(small):
     sales, menu, members = small
+
+    def ranks(rows, customer):
+        return sorted(r[5] for r in rows if r[0] == customer and r[5] is not None)
+
     written = rows_of(diner.member_purchases_ranked(sales, menu, members))
-    assert len(written) == 12
-    assert sorted(r[5] for r in written if r[0] == "A" and r[5] is not None) == [2, 3, 4, 4]
-    assert sorted(r[5] for r in written if r[0] == "B" and r[5] is not None) == [4, 5, 6]
+    assert len(written) == 10
+    assert (ranks(written, "kim"), ranks(written, "lee")) == ([3, 4, 5], [2, 3])
     every = rows_of(diner.purchases_ranked(sales, menu, members))
-    assert len(every) == 15
-    assert sorted(r[5] for r in every if r[0] == "A" and r[5] is not None) == [1, 2, 3, 3]
-    assert sorted(r[5] for r in every if r[0] == "B" and r[5] is not None) == [1, 2, 3]
-    assert all(r[4] == "N" and r[5] is None for r in every if r[0] == "C")
+    assert len(every) == 11
+    assert (ranks(every, "kim"), ranks(every, "lee")) == ([1, 2, 3], [1, 2])
+    assert all(r[4] == "N" and r[5] is None for r in every if r[0] == "mo")
 
 
 def test_load_matches_input_counts(spark, root):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
 import datetime as dt
 import random
 from decimal import ROUND_HALF_UP, Decimal
@@ -80,3 +81,20 @@ def test_segment_decoding_on_every_short_code(spark):
     got = df.select("s", age_band(F.col("s")), demographic(F.col("s"))).collect()
     for s, band, demo in got:
         assert (band, demo) == _decode(s), s
+
+
+def test_rounded_ratio_rounds_once(spark):
+    rng = random.Random(12)
+    pairs = [(1_234_499_970, 10_000_000_000), (-1_234_499_970, 10_000_000_000), (5, 0), (None, 3), (3, None),
+             (10 ** 26, 3 * 10 ** 25), (7, -8)]
+    pairs += [(rng.randint(-10 ** 15, 10 ** 15), rng.randint(1, 10 ** 15)) for _ in range(300)]
+    df = spark.createDataFrame([(str(i), None if n is None else str(n), None if d is None else str(d))
+                                for i, (n, d) in enumerate(pairs)], "i string, n string, d string")
+    whole = [F.col(c).cast("decimal(38,0)") for c in ("n", "d")]
+    got = {int(r.i): r.ratio for r in df.select("i", rounded_ratio(*whole, 2, 100).alias("ratio")).collect()}
+    for i, (n, d) in enumerate(pairs):
+        if n is None or not d:
+            assert got[i] is None
+        else:
+            exact = (Decimal(abs(n)) * 10_000 * 2 + abs(d)) // (2 * abs(d)) / 100
+            assert got[i] == float(exact) * (1 if n * d >= 0 else -1)

@@ -37,35 +37,35 @@ def test_matches_reference_sql(spark, root, name, data_set):
 
 
 def test_runner_orders_parse_units(spark):
-    # Made-up deliveries with the spellings seen in hand-entered data.
-    rows = [(1, 1, "2020-01-01 18:15:34", "20km", "32 minutes", ""),
-            (2, 1, "null", "13.4 km", "27mins", "null"),
-            (3, 2, None, "8KM", "10minute", None),
-            (4, 2, "NULL", "null", "null", "Restaurant Cancellation"),
-            (5, 3, "2020-01-02 10:00:00", " 25 ", "20 Minutes", "NULL"),
-            (6, 3, "2020-01-02 11:00:00", "n/a", "", "Customer Cancellation - long note")]
+    # Made-up deliveries with spellings as in hand-entered data.
+    rows = [(71, 9, "2021-03-04 12:30:05", "6km", "18 minutes", ""),
+            (72, 9, "null", "3.7 km", "9mins", "null"),
+            (73, 8, None, "11KM", "41minute", None),
+            (74, 8, "NULL", "null", "null", "Restaurant Cancellation"),
+            (75, 7, "2021-03-05 07:45:00", " 14 ", "33 Minutes", "NULL"),
+            (76, 7, "2021-03-05 09:10:00", "n/a", "", "Customer Cancellation - nobody at home")]
     raw = spark.createDataFrame(rows, "order_id bigint, runner_id bigint, pickup_time string, "
                                       "distance string, duration string, cancellation string")
     got = rows_of(pizza.clean_runner_orders(raw))
     assert got == [
-        (1, 1, "2020-01-01 18:15:34", 20.0, 32.0, None),
-        (2, 1, None, 13.4, 27.0, None),
-        (3, 2, None, 8.0, 10.0, None),
-        (4, 2, None, None, None, "Restaurant Cancellation"),
-        (5, 3, "2020-01-02 10:00:00", 25.0, 20.0, None),
-        (6, 3, "2020-01-02 11:00:00", None, None, "Customer Cancellation - long note"),
+        (71, 9, "2021-03-04 12:30:05", 6.0, 18.0, None),
+        (72, 9, None, 3.7, 9.0, None),
+        (73, 8, None, 11.0, 41.0, None),
+        (74, 8, None, None, None, "Restaurant Cancellation"),
+        (75, 7, "2021-03-05 07:45:00", 14.0, 33.0, None),
+        (76, 7, "2021-03-05 09:10:00", None, None, "Customer Cancellation - nobody at home"),
     ]
 
 
 def test_customer_orders_keep_every_row(spark):
     # Made-up order lines for the test.
-    t = dt.datetime(2020, 1, 1, 18, 5, 2)
-    rows = [(1, 101, 1, "", "null", t), (1, 101, 1, "", "null", t),
-            (2, 102, 2, "2, 6", "NULL", t), (3, 103, 1, None, "1,4", t)]
+    t = dt.datetime(2021, 3, 4, 12, 11)
+    rows = [(71, 520, 2, "", "null", t), (71, 520, 2, "", "null", t),
+            (72, 533, 1, "5, 11", "NULL", t), (73, 541, 2, None, "8,3", t)]
     raw = spark.createDataFrame(rows, "order_id bigint, customer_id bigint, pizza_id int, "
                                       "exclusions string, extras string, order_time timestamp_ntz")
     got = rows_of(pizza.clean_customer_orders(raw).select("exclusions", "extras"))
-    assert got == [(None, None), (None, None), ("2, 6", None), (None, "1,4")]
+    assert got == [(None, None), (None, None), ("5, 11", None), (None, "8,3")]
 
 
 def test_topping_lists_with_uneven_spacing(spark):
