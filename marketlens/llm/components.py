@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.storage import persisted
+from marketlens.llm.storage import in_few_tasks, persisted
 
 
 def _least_neighbour(edges: DataFrame) -> DataFrame:
@@ -23,15 +23,16 @@ def components(links: DataFrame) -> DataFrame:
     never gathered. Links with NULL ends are ignored.
     """
     edges = persisted(links.select("a", "b").filter("a <> b").distinct())
-    before = None
+    n = edges.count()
+    edges, before = in_few_tasks(edges, n), None
     while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = (_least_neighbour(both).filter("b > a")
-                 .select(F.col("b").alias("a"), F.col("least").alias("b")).filter("a <> b").distinct())
+        large = in_few_tasks(_least_neighbour(both).filter("b > a").select(
+            F.col("b").alias("a"), F.col("least").alias("b")).filter("a <> b").distinct(), n)
         small = _least_neighbour(large.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
-        edges = persisted(small.select(F.explode(F.array(F.struct("a", F.col("least").alias("b")),
-                                                         F.struct(F.col("b").alias("a"), F.col("least").alias("b")))))
-                          .select("col.*").filter("a <> b").distinct())
+        hung = small.select(F.explode(F.array(F.struct("a", F.col("least").alias("b")),
+                                              F.struct(F.col("b").alias("a"), F.col("least").alias("b")))))
+        edges = persisted(in_few_tasks(hung.select("col.*").filter("a <> b").distinct(), n))
         # A star forest maps to itself; equal counts and sums of hashes mean that nothing moved.
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
         if state == before:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from marketlens.session import fresh_folder
 
 # Rows of a lookup that may be sent to every executor: a few hundred bytes each.
 BROADCAST_ROWS = 50_000
+# Narrow rows that one task handles in well under a second; fewer tasks than the least leave cores idle.
+ROWS_PER_TASK, LEAST_TASKS = 100_000, 24
 
 
 def _checkpoint_folder_set(spark: SparkSession) -> None:
@@ -29,6 +33,11 @@ def persisted(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def in_few_tasks(df: DataFrame, rows: int) -> DataFrame:
+    """``df`` of about so many narrow rows, without more tasks and files than they are worth."""
+    return df.coalesce(max(LEAST_TASKS, math.ceil(rows / ROWS_PER_TASK)))
+
+
 def rewritten(df: DataFrame) -> DataFrame:
     """``df`` written as Parquet to a new folder beside the checkpoints and read again."""
     spark = df.sparkSession

@@ -75,5 +75,8 @@ def shingles(words: np.ndarray, width: int = 5) -> np.ndarray:
     width = min(width, len(words))
     runs = np.zeros(len(words) - width + 1, np.uint64)
     for i in range(width):
-        runs = mix(runs + words[i:len(words) - width + 1 + i])
-    return np.unique(runs)
+        runs *= np.uint64(_BASE)
+        runs += words[i:len(words) - width + 1 + i]
+    runs = mix(runs)
+    runs.sort()
+    return runs[np.concatenate(([True], runs[1:] != runs[:-1]))]
