@@ -31,6 +31,8 @@ from pyspark.sql.streaming import StreamingQuery
 # Batch folders per generation folder; fixed so every reader finds the same folders.
 BATCHES_PER_FOLDER = 1000
 SNAPSHOT_EVERY = 1000
+# The error condition of a read before anything was written.
+NO_FOLDER = "PATH_NOT_FOUND"
 
 
 def _batch_path(root: str, batch_id: int) -> str:
@@ -43,7 +45,9 @@ def _latest_snapshot(spark: SparkSession, root: str, schema: T.StructType,
     (last batch covered, rows)."""
     try:
         snapshots = spark.read.schema(schema).parquet(f"{root}/snapshots")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != NO_FOLDER:
+            raise
         return None
     if before is not None:
         snapshots = snapshots.filter(F.col("through") < before)
@@ -61,7 +65,9 @@ def _batches_after(spark: SparkSession, root: str, schema: T.StructType,
     while True:
         try:
             rows = spark.read.schema(schema).parquet(f"{root}/batches/gen={gen}")
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != NO_FOLDER:
+                raise
             return frames
         frames.append(rows.filter(F.col("batch_id") > after))
         gen += 1
