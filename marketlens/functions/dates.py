@@ -37,3 +37,14 @@ def month_name(date: Column) -> Column:
 def month_start(date: Column) -> Column:
     """First day of the date's month."""
     return F.trunc(date, "month")
+
+
+def parse_timestamp(text: Column) -> Column:
+    """Timestamp without time zone from ``YYYY-MM-DD HH:MM:SS`` text; NULL for anything else."""
+    shaped = text.rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d$")
+    return F.when(shaped, text.try_cast("timestamp_ntz"))
+
+
+def minutes_between(start: Column, end: Column) -> Column:
+    """Minutes from ``start`` to ``end`` (timestamps without time zone), fractions kept."""
+    return (end - start).cast("interval second").cast("decimal(18,6)").cast("double") / 60

@@ -56,6 +56,31 @@ def _with_region_name(df: DataFrame, regions: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- nodes
 
+def node_traffic(ledger: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Entries, customers and money per node that held the customer on the entry's date.
+
+    Of several allocations covering a date, the latest start counts, then the
+    lowest node and region. Entries without one belong to node NULL. The ledger
+    is reduced to one row per customer and day before the join, so a busy
+    customer does not multiply its entries with its allocations.
+    """
+    days = ledger.groupBy("customer_id", "txn_date").agg(
+        F.count(F.lit(1)).alias("entries"), F.sum("txn_amount").alias("amount"))
+    spans = nodes.select(F.col("customer_id").alias("holder"), "region_id", "node_id", "start_date",
+                         F.coalesce("end_date", F.lit(OPEN_END)).alias("end_date")).distinct()
+    covering = ((F.col("customer_id") == F.col("holder"))
+                & F.col("txn_date").between(F.col("start_date"), F.col("end_date")))
+    # The least of these is the allocation that counts; NULL ids come last.
+    preference = F.when(F.col("holder").isNotNull(), F.struct(
+        F.datediff(F.col("txn_date"), F.col("start_date")), F.col("node_id").isNull(), "node_id",
+        F.col("region_id").isNull(), "region_id"))
+    held = (days.join(spans, covering, "left").groupBy("customer_id", "txn_date", "entries", "amount")
+            .agg(F.min(preference).alias("held")))
+    return (held.groupBy("held.region_id", "held.node_id")
+            .agg(F.sum("entries").alias("entries"), F.count_distinct("customer_id").alias("customers"),
+                 F.sum("amount").alias("total_amount")))
+
+
 def unique_nodes(nodes: DataFrame) -> DataFrame:
     """Distinct node ids over all allocations."""
     return nodes.agg(F.count_distinct("node_id").alias("node_count"))
@@ -470,6 +495,10 @@ def run_average_deposits(spark: SparkSession, base_dir: str) -> DataFrame:
     return average_deposits(ledger)
 
 
+def run_node_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
+    return node_traffic(*_tables(spark, base_dir, "transactions", "customer_nodes"))
+
+
 def run_monthly_active_by_month_number(spark: SparkSession, base_dir: str) -> DataFrame:
     (ledger,) = _tables(spark, base_dir, "transactions")
     return monthly_active_by_month_number(ledger)

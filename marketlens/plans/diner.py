@@ -20,8 +20,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketlens.functions.dates import month_start
 from marketlens.functions.numeric import dollar_label
 from marketlens.operators.asof import BEFORE, ON_OR_AFTER, nearest_to_anchor
+from marketlens.operators.balance import every_month
 from marketlens.operators.ranking import keep_extreme, sorted_set_text, top_k
 from marketlens.sources.catalog import replace_tables
 from marketlens.sources.tables import read_table
@@ -362,6 +364,31 @@ DINER_TABLES = {
 }
 
 
+def member_retention(sales: DataFrame, members: DataFrame) -> DataFrame:
+    """Of the members who joined in each month, how many visited in every later month.
+
+    Months run from the cohort's own to the latest with a sale, without gaps.
+    Visits before the join date do not count. Sales are reduced to one row per
+    customer and month before they meet the join dates.
+    """
+    joined = (members.filter("customer_id IS NOT NULL AND join_date IS NOT NULL")
+              .groupBy("customer_id").agg(F.min("join_date").alias("joined")))
+    cohorts = joined.groupBy(month_start(F.col("joined")).alias("cohort_month")).agg(
+        F.count(F.lit(1)).alias("members"))
+    latest = sales.agg(month_start(F.max("order_date"))).scalar()
+    months = every_month(cohorts.filter(F.col("cohort_month") <= latest), "cohort_month", "cohort_month",
+                         latest, "visit_month").join(cohorts, "cohort_month")
+    visits = sales.groupBy("customer_id", month_start(F.col("order_date")).alias("visit_month")).agg(
+        F.max("order_date").alias("last_visit"))
+    active = (visits.join(joined, "customer_id").filter(F.col("last_visit") >= F.col("joined"))
+              .groupBy(month_start(F.col("joined")).alias("cohort_month"), "visit_month")
+              .agg(F.count(F.lit(1)).alias("active")))
+    active_members = F.coalesce("active", F.lit(0))
+    return months.join(active, ["cohort_month", "visit_month"], "left").select(
+        "cohort_month", "visit_month", "members", active_members.alias("active_members"),
+        (active_members / F.col("members")).alias("retention"))
+
+
 def load(spark: SparkSession, base_dir: str, namespace: str = "diner",
          location: str | None = None) -> DataFrame:
     """Write the raw restaurant tables unchanged into typed tables of ``namespace``.
@@ -392,6 +419,10 @@ def run_visit_days(spark: SparkSession, base_dir: str) -> DataFrame:
     return visit_days(sales)
 
 
+def run_member_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return member_retention(*_tables(spark, base_dir, "sales", "members"))
+
+
 def run_first_visit_items(spark: SparkSession, base_dir: str) -> DataFrame:
     return first_visit_items(*_tables(spark, base_dir, "sales", "menu"))
 

@@ -485,6 +485,27 @@ FROM (SELECT SUM(sales) FILTER (WHERE d >= DATE '2020-06-15' AND d < DATE '2020-
 """
 
 
+def change_by_area(raw: DataFrame, weeks: int = 12, pivot: dt.date = PIVOT) -> DataFrame:
+    """Sales in the ``weeks`` weeks before and from the pivot, and the percent growth,
+    for every region, platform, age band, demographic and customer type.
+
+    Rows are summed once per combination of the five, and these few sums are
+    then added up per area.
+    """
+    span = dt.timedelta(days=7 * weeks)
+    areas = {"region": F.col("region"), "platform": F.col("platform"), "age_band": age_band(F.col("segment")),
+             "demographic": demographic(F.col("segment")), "customer_type": F.col("customer_type")}
+    windows = {"before": _between(pivot - span, pivot), "after": _between(pivot, pivot + span)}
+    combined = (_parsed(raw).filter(_between(pivot - span, pivot + span))
+                .groupBy(*[value.alias(area) for area, value in areas.items()])
+                .agg(*[F.sum(F.when(window, F.col("sales"))).alias(name) for name, window in windows.items()]))
+    each = F.array(*[F.struct(F.lit(area).alias("area"), F.col(area).alias("area_value")) for area in areas])
+    before, after = F.col("total_sales_before"), F.col("total_sales_after")
+    return (combined.select("before", "after", F.inline(each)).groupBy("area", "area_value")
+            .agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(f"total_sales_{name}") for name in windows])
+            .withColumn("percent_growth", rounded_ratio(after - before, before, 2, scale=100)))
+
+
 def period_comparison(raw: DataFrame, weeks: int = 12, pivot: dt.date = PIVOT) -> DataFrame:
     """Sales for 2018, 2019 and the ``weeks`` weeks either side of the pivot, with the
     percent change from the previous period."""
@@ -509,6 +530,10 @@ def run_clean_weekly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     return publish_clean_weekly_sales(_raw(spark, base_dir))
 
 
+def run_change_by_area(spark: SparkSession, base_dir: str) -> DataFrame:
+    return change_by_area(_raw(spark, base_dir))
+
+
 def run_day_of_week(spark: SparkSession, base_dir: str) -> DataFrame:
     return day_of_week(_raw(spark, base_dir))
 

@@ -9,9 +9,12 @@ runs inside one pipelined stage with no shuffle and keeps every row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions.dates import minutes_between, parse_timestamp
 from marketlens.functions.text import (
     EMPTY_AND_NULL_TEXT, NULL_TEXT, null_if_missing, number_without_units)
 from marketlens.sources.catalog import ensure_namespace, replace_table, replace_tables
@@ -128,6 +131,82 @@ FROM t WHERE topping_id IS NOT NULL GROUP BY topping_id
 """
 
 
+def _ids(listed: str) -> Column:
+    """Whole numbers of a comma-separated list column; other items and missing lists add none."""
+    ids = F.transform(F.split(F.col(listed), ","), lambda item: F.trim(item).try_cast("int"))
+    return F.coalesce(F.array_compact(ids), F.array().cast("array<int>"))
+
+
+def ingredient_totals(orders: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
+    """Per topping: pizzas that exclude it, times it was added, and its total use.
+
+    A pizza uses the toppings of its recipe that it does not exclude, and every
+    extra. Toppings that no ordered pizza names show 0; ids without a name are
+    kept. Equal pizzas are counted together before their lists are taken apart.
+    """
+    pizzas = orders.groupBy("pizza_id", "exclusions", "extras").agg(F.count(F.lit(1)).alias("n"))
+    listed = pizzas.join(recipes, "pizza_id", "left").select(
+        "n", F.array_distinct(_ids("toppings")).alias("recipe"),
+        F.array_distinct(_ids("exclusions")).alias("excluded"), _ids("extras").alias("added"))
+
+    def uses(ids: str, excluded: int, added: int, used: Callable[[Column], Column]) -> Column:
+        return F.transform(ids, lambda i: F.struct(
+            i.alias("topping_id"), F.lit(excluded).alias("excluded"), F.lit(added).alias("added"),
+            used(i).alias("used")))
+
+    every = F.concat(uses("excluded", 1, 0, lambda i: F.lit(0)), uses("added", 0, 1, lambda i: F.lit(1)),
+                     uses("recipe", 0, 0, lambda i: (~F.array_contains("excluded", i)).cast("int")))
+    totals = (listed.select("n", F.inline(every)).groupBy("topping_id")
+              .agg(*[F.sum(F.col("n") * F.col(c)).alias(c) for c in ("excluded", "added", "used")]))
+    return totals.join(toppings, "topping_id", "full").select(
+        "topping_id", "topping_name", F.coalesce("excluded", F.lit(0)).alias("times_excluded"),
+        F.coalesce("added", F.lit(0)).alias("times_added"), F.coalesce("used", F.lit(0)).alias("total_used"))
+
+
+def pickup_delay(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per runner: pickups and mean minutes from order to pickup.
+
+    An order counts once however many pizzas it has, from its earliest time;
+    repeated deliveries count once. Deliveries without a readable pickup time or
+    without an order are left out.
+    """
+    ordered = orders.groupBy("order_id").agg(F.min("order_time").alias("order_time"))
+    pickups = deliveries.select("order_id", "runner_id", parse_timestamp(F.col("pickup_time")).alias("picked_up"))
+    return (pickups.filter("picked_up IS NOT NULL").distinct().join(ordered, "order_id")
+            .groupBy("runner_id")
+            .agg(F.count(F.lit(1)).alias("pickups"),
+                 F.avg(minutes_between(F.col("order_time"), F.col("picked_up"))).alias("avg_minutes")))
+
+
+def distinct_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Clean deliveries with the pickup time as a timestamp, equal ones once."""
+    return clean_runner_orders(deliveries).withColumn(
+        "pickup_time", parse_timestamp(F.col("pickup_time"))).distinct()
+
+
+def order_fulfilment(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """One row per order with its delivery, status and minutes to pickup.
+
+    ``deliveries`` are those of :func:`distinct_deliveries`. An order with several
+    different ones is in ``conflict`` and shows none of them; without one, or with
+    one neither cancelled nor picked up, it is ``open``.
+    """
+    ordered = orders.groupBy("order_id").agg(
+        F.min("customer_id").alias("customer_id"), F.min("order_time").alias("order_time"),
+        F.count(F.lit(1)).alias("pizzas"))
+    per_order = deliveries.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min(F.struct("runner_id", "pickup_time", "distance", "duration", "cancellation")).alias("found"))
+    only = per_order.select("order_id", "n", F.when(F.col("n") == 1, F.col("found")).alias("delivery"))
+    status = (F.when(F.col("n") > 1, "conflict")
+              .when(F.col("delivery.cancellation").isNotNull(), "cancelled")
+              .when(F.col("delivery.pickup_time").isNotNull(), "delivered").otherwise("open"))
+    return ordered.join(only, "order_id", "left").select(
+        "order_id", "customer_id", "order_time", "pizzas", status.alias("status"), "delivery.runner_id",
+        "delivery.pickup_time", "delivery.distance", "delivery.duration",
+        minutes_between(F.col("order_time"), F.col("delivery.pickup_time")).alias("minutes_to_pickup"))
+
+
 def publish(df: DataFrame, namespace: str, name: str, columns: list[str]) -> DataFrame:
     """Write cleaned rows as table ``namespace.name`` (replacing it) and read them back."""
     ensure_namespace(df.sparkSession, namespace)
@@ -178,5 +257,24 @@ def run_runner_speed(spark: SparkSession, base_dir: str) -> DataFrame:
     return runner_speed(read_table(spark, base_dir, "pizza_runner_orders"))
 
 
+def run_ingredient_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ingredient_totals(*[read_table(spark, base_dir, f"pizza_{name}")
+                               for name in ("customer_orders", "recipes", "toppings")])
+
+
+def run_pickup_delay(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pickup_delay(read_table(spark, base_dir, "pizza_customer_orders"),
+                        read_table(spark, base_dir, "pizza_runner_orders"))
+
+
+def run_order_fulfilment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write ``pizza.order_fulfilment``, and deliveries without an order to ``pizza.unmatched_deliveries``."""
+    orders = read_table(spark, base_dir, "pizza_customer_orders")
+    deliveries = distinct_deliveries(read_table(spark, base_dir, "pizza_runner_orders"))
+    publish(deliveries.join(orders, "order_id", "left_anti"), "pizza", "unmatched_deliveries", RUNNER_ORDER_COLUMNS)
+    fulfilled = order_fulfilment(orders, deliveries)
+    return publish(fulfilled, "pizza", "order_fulfilment", fulfilled.columns)
+
+
 def run_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return load(spark, base_dir)

@@ -16,6 +16,7 @@ content, weighted by how many transactions share it.
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -540,6 +541,34 @@ FROM retail_sales GROUP BY 1
 """
 
 
+def basket_rules(sales: DataFrame, products: DataFrame, least_percent: int = 1) -> DataFrame:
+    """Products often bought together, and the rules they give for one more product.
+
+    A set of products is frequent if at least ``least_percent`` percent of all
+    transactions contain it. Every frequent set gives one rule per product in it:
+    who has the others (``antecedent``) also buys this one (``consequent``).
+    """
+    known = F.when((F.col("qty") >= 1) & F.col("product_id").isNotNull(), F.col("prod_id"))
+    baskets = (sales.join(products.select("product_id"), F.col("prod_id") == F.col("product_id"), "left")
+               .filter("txn_id IS NOT NULL").groupBy("txn_id").agg(F.collect_set(known).alias("items")))
+    n = baskets.count()
+    # Slightly below the exact share, as the search compares in floating point.
+    model = FPGrowth(itemsCol="items", minSupport=least_percent / 100 * (1 - 1e-9)).fit(baskets.select("items"))
+    frequent = (model.freqItemsets.filter(F.col("freq") * 100 >= least_percent * n)
+                .select(F.array_sort("items").alias("items"), "freq"))
+    rules = (frequent.filter(F.size("items") > 1)
+             .select("items", F.col("freq").alias("transactions"), F.explode("items").alias("consequent"))
+             .withColumn("antecedent", F.array_remove("items", F.col("consequent"))))
+    having = frequent.select(F.col("items").alias("antecedent"), F.col("freq").alias("with_antecedent"))
+    buying = frequent.filter(F.size("items") == 1).select(
+        F.get("items", F.lit(0)).alias("consequent"), F.col("freq").alias("with_consequent"))
+    together = F.col("transactions")
+    return rules.join(having, "antecedent").join(buying, "consequent").select(
+        "antecedent", "consequent", "transactions", (together / F.lit(n)).alias("support"),
+        (together / F.col("with_antecedent")).alias("confidence"),
+        (together * F.lit(n) / (F.col("with_antecedent") * F.col("with_consequent"))).alias("lift"))
+
+
 # ---------------------------------------------------------------- jobs
 
 def run_total_quantity(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -656,3 +685,7 @@ def run_monthly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_approximate_daily_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     return approximate_daily_transactions(*_tables(spark, base_dir, "sales"))
+
+
+def run_basket_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    return basket_rules(*_tables(spark, base_dir, "sales", "products"))

@@ -44,6 +44,14 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("duration", T.StringType()),
         T.StructField("cancellation", T.StringType()),
     ]),
+    "pizza_recipes": T.StructType([
+        T.StructField("pizza_id", T.IntegerType()),
+        T.StructField("toppings", T.StringType()),
+    ]),
+    "pizza_toppings": T.StructType([
+        T.StructField("topping_id", T.IntegerType()),
+        T.StructField("topping_name", T.StringType()),
+    ]),
     # Banking
     "bank_regions": T.StructType([
         T.StructField("region_id", T.IntegerType()),
