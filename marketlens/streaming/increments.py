@@ -1,24 +1,26 @@
 """Exactly-once running aggregates kept as per-batch increments plus snapshots.
 
-Each micro-batch is aggregated on its own and written to
-``<root>/batches/gen=<g>/batch_id=<n>`` (``g = n // BATCHES_PER_FOLDER``),
-replacing whatever an earlier attempt of the same batch left. The stream's
-checkpoint records which files form batch n, so a restarted query replays
-that batch with the same rows and overwrites the same folder: nothing is
-counted twice or lost. Readers add up increments per key, which also makes
-late rows count toward their own (earlier) period.
+Each micro-batch is aggregated on its own and written to a new folder,
+``<root>/batches/gen=<g>/batch_id=<n>/attempt=<a>`` (``g = n // BATCHES_PER_FOLDER``).
+A marker row, written last, publishes it; readers use nothing unpublished, so a
+crash during a write leaves rows that no one counts. The stream's checkpoint
+records which files form batch n, so a restarted query replays that batch with
+the same rows. Where two attempts of a batch are published, readers take one:
+nothing is counted twice or lost. Readers add up increments per key, which also
+makes late rows count toward their own (earlier) period.
 
 Every ``snapshot_every`` batches the stream itself folds the latest snapshot
-and all newer increments into ``<root>/snapshots/through=<n>``. Readers take
-the latest snapshot and only the increments after it, listing only the
+and all newer increments into ``<root>/snapshots/through=<n>``, published in the
+same way. Readers take the latest snapshot and only the increments after it, listing only the
 generation folders that can hold them, so the cost of a read stays bounded
 however long the stream runs. Snapshots are written by the query's own
-batch, never concurrently with another writer, and a replay rewrites the same
-snapshot with the same rows. Nothing is ever deleted.
+batch, never concurrently with another writer. Nothing is ever deleted or
+overwritten, so a reader's files stay in place.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
 
@@ -35,41 +37,60 @@ SNAPSHOT_EVERY = 1000
 NO_FOLDER = "PATH_NOT_FOUND"
 
 
-def _batch_path(root: str, batch_id: int) -> str:
-    return f"{root}/batches/gen={batch_id // BATCHES_PER_FOLDER}/batch_id={batch_id}"
+def _read(spark: SparkSession, folder: str, schema: T.StructType | str) -> DataFrame | None:
+    """Rows under ``folder``, or None if it does not exist."""
+    try:
+        return spark.read.schema(schema).parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() != NO_FOLDER:
+            raise
+        return None
+
+
+def _publish(rows: DataFrame, folder: str, markers: str, number: int) -> None:
+    """Write ``rows`` to a new attempt below ``folder``, then the marker that makes it count."""
+    attempt = str(uuid.uuid4())
+    rows.write.parquet(f"{folder}/attempt={attempt}")
+    marker = rows.sparkSession.range(1).select(F.lit(number).cast("bigint").alias("number"),
+                                               F.lit(attempt).alias("published"))
+    marker.coalesce(1).write.mode("append").parquet(markers)  # one file, which appears as a whole
+
+
+def _published(spark: SparkSession, markers: str) -> DataFrame | None:
+    """(number, published): the attempt to read for every published number."""
+    rows = _read(spark, markers, "number bigint, published string")
+    return None if rows is None else rows.groupBy("number").agg(F.min("published").alias("published"))
 
 
 def _latest_snapshot(spark: SparkSession, root: str, schema: T.StructType,
                      before: int | None = None) -> tuple[int, DataFrame] | None:
-    """The newest snapshot (covering batches before ``before``, if given) as
+    """The newest published snapshot (covering batches before ``before``, if given) as
     (last batch covered, rows)."""
-    try:
-        snapshots = spark.read.schema(schema).parquet(f"{root}/snapshots")
-    except AnalysisException as error:
-        if error.getCondition() != NO_FOLDER:
-            raise
+    snapshots = _published(spark, f"{root}/published/snapshots")
+    if snapshots is None:
         return None
     if before is not None:
-        snapshots = snapshots.filter(F.col("through") < before)
-    through = snapshots.agg(F.max("through")).first()[0]
-    if through is None:
+        snapshots = snapshots.filter(F.col("number") < before)
+    latest = snapshots.orderBy(F.desc("number")).first()
+    if latest is None:
         return None
-    return through, spark.read.schema(schema).parquet(f"{root}/snapshots/through={through}")
+    folder = f"{root}/snapshots/through={latest['number']}/attempt={latest['published']}"
+    return latest["number"], spark.read.schema(schema).parquet(folder)
 
 
 def _batches_after(spark: SparkSession, root: str, schema: T.StructType,
                    after: int) -> list[DataFrame]:
-    """Increments of batches after ``after``, one frame per generation folder."""
+    """Published increments of batches after ``after``, one frame per generation folder."""
     frames = []
     gen = (after + 1) // BATCHES_PER_FOLDER
     while True:
-        try:
-            rows = spark.read.schema(schema).parquet(f"{root}/batches/gen={gen}")
-        except AnalysisException as error:
-            if error.getCondition() != NO_FOLDER:
-                raise
+        markers = _published(spark, f"{root}/published/gen={gen}")
+        if markers is None:
             return frames
-        frames.append(rows.filter(F.col("batch_id") > after))
+        rows = spark.read.schema(schema).parquet(f"{root}/batches/gen={gen}")
+        wanted = (F.col("batch_id") == F.col("number")) & (F.col("attempt") == F.col("published"))
+        # At most BATCHES_PER_FOLDER markers.
+        frames.append(rows.filter(F.col("batch_id") > after).join(F.broadcast(markers), wanted, "left_semi"))
         gen += 1
 
 
@@ -106,10 +127,12 @@ def start(stream: DataFrame, aggregate: Callable[[DataFrame], DataFrame], root:
     batches.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        aggregate(batch).write.mode("overwrite").parquet(_batch_path(root, batch_id))
+        gen = batch_id // BATCHES_PER_FOLDER
+        _publish(aggregate(batch), f"{root}/batches/gen={gen}/batch_id={batch_id}",
+                 f"{root}/published/gen={gen}", batch_id)
         if (batch_id + 1) % snapshot_every == 0:
             folded = _current(batch.sparkSession, root, schema, keys, sums, batch_id)
-            folded.write.mode("overwrite").parquet(f"{root}/snapshots/through={batch_id}")
+            _publish(folded, f"{root}/snapshots/through={batch_id}", f"{root}/published/snapshots", batch_id)
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if processing_time:
@@ -131,8 +154,8 @@ def superseded_folders(spark: SparkSession, root: str, schema: T.StructType) ->
     if latest is None:
         return []
     through = latest[0]
-    older = [r[0] for r in spark.read.schema(schema).parquet(f"{root}/snapshots")
-             .select("through").distinct().collect() if r[0] < through]
+    older = [r["number"] for r in _published(spark, f"{root}/published/snapshots")
+             .filter(F.col("number") < through).collect()]
     covered_generations = (through + 1) // BATCHES_PER_FOLDER
     return ([f"{root}/snapshots/through={t}" for t in sorted(older)]
             + [f"{root}/batches/gen={g}" for g in range(covered_generations)])

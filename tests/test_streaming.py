@@ -91,6 +91,19 @@ def test_ledger_snapshots_keep_results_exact(spark, small_root, tmp_path):
     assert got == want
 
 
+def test_half_written_state_is_not_read(spark, small_root, tmp_path):
+    paths = _arrive_in_chunks(spark, small_root, "bank_transactions", f"{tmp_path}/in", 3)
+    source, state = f"{tmp_path}/source", f"{tmp_path}/state"
+    _stage(spark, paths, source)
+    ledger.start_ledger_stream(spark, source, state, max_files_per_trigger=1, snapshot_every=2).awaitTermination()
+    want = sorted(rows_of(ledger.ledger_balances(spark, state)))
+    # What a crash leaves between writing rows and publishing them; the row is made up.
+    stray = spark.createDataFrame([(1, None, 5)], ledger.INCREMENT_SCHEMA)
+    for folder in ("snapshots/through=3", "snapshots/through=1", "batches/gen=0/batch_id=2", "batches/gen=0/batch_id=3"):
+        stray.write.parquet(f"{state}/increments/{folder}/attempt=0-stray")
+    assert want and sorted(rows_of(ledger.ledger_balances(spark, state))) == want
+
+
 def test_clean_deliveries_stream_survives_restart(spark, small_root, tmp_path):
     paths = _arrive_in_chunks(spark, small_root, "pizza_runner_orders", f"{tmp_path}/in", 3)
     source, out, ckpt = f"{tmp_path}/source", f"{tmp_path}/out", f"{tmp_path}/ckpt"
