@@ -43,18 +43,20 @@ def _templates(line: Column) -> Column:
 def recurring_lines(docs: DataFrame) -> DataFrame:
     """Places of lines to drop: doc_id, text_hash, dropped (sorted line numbers from 0).
 
-    A template recurs if three lines or more fit it, in more than one document.
-    The document with the least id keeps its lines, so no content is lost
-    altogether; all others lose theirs.
+    A template recurs if lines of more than one document fit it; unless they are
+    all identical, there must be three lines or more. The document with the least id keeps its lines, so no content is lost altogether; all
+    others lose theirs.
     """
     lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
                         F.posexplode(F.split("text", "\n")).alias("line", "words"))
-    fitted = persisted(lines.select("doc_id", "text_hash", "line", _templates(F.col("words")).alias("templates"))
+    fitted = persisted(lines.select("doc_id", "text_hash", "line", F.xxhash64("words").alias("wording"),
+                                    _templates(F.col("words")).alias("templates"))
                        .filter("templates IS NOT NULL"))
-    single = fitted.select("doc_id", "text_hash", "line", F.explode("templates").alias("template"))
+    single = fitted.select("doc_id", "text_hash", "line", "wording", F.explode("templates").alias("template"))
     recurring = (single.groupBy("template").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"),
-                                                F.max("doc_id").alias("last"))
-                 .filter((F.col("n") >= LEAST_LINES) & (F.col("first") < F.col("last"))))
+                                                F.max("doc_id").alias("last"),
+                                                (F.min("wording") == F.max("wording")).alias("identical"))
+                 .filter(((F.col("n") >= LEAST_LINES) | F.col("identical")) & (F.col("first") < F.col("last"))))
     return (single.join(recurring.select("template", "first"), "template")
             .filter(~F.col("doc_id").eqNullSafe(F.col("first")))
             .groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("line")).alias("dropped")))
