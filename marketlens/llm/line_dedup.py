@@ -12,6 +12,8 @@ from marketlens.llm.storage import persisted, small_side
 # The fixed depth of the template tree: number of tokens, then the leading tokens.
 LEADING_TOKENS = 3
 LEAST_TOKENS = 4
+# Shorter lines recur by chance in a few documents; so many must hold one before it goes.
+SHORT_LINE_DOCUMENTS = 7
 # Longer lines may vary in so many tokens in a row after the leading ones, and in no more than a quarter of them.
 LEAST_VARIABLE, OPEN_TOKENS = 11, 3
 LEAST_LINES = 3
@@ -38,7 +40,8 @@ def _keys(line: Column) -> Column:
     The form is the wording with its variable fields open. Lines of which most
     tokens are fields have none: their numbers are their content. Longer lines
     have a key for each half left open, in steps of a quarter, so lines that
-    differ in a short stretch share one of the keys.
+    differ in a short stretch share one of the keys. Short lines have a wording
+    only, and those without a letter or digit, which structure a text, no keys.
     """
 
     def keys(both: Column) -> Column:
@@ -50,9 +53,10 @@ def _keys(line: Column) -> Column:
         halves = [F.xxhash64(n, F.slice(form, 1, LEADING_TOKENS), F.lit(i), *quarters[:i], *quarters[i + 2:])
                   for i in range(3)]
         worded = ~line.rlike("[0-9]") | (2 * F.size(F.filter(form, lambda t: t != "*")) >= n)
-        return F.when(n >= LEAST_TOKENS, F.struct(
-            F.xxhash64(n, own).alias("wording"), F.when(worded, F.xxhash64(n, form)).alias("form"),
-            F.when(worded & (n >= LEAST_VARIABLE), F.array(*halves)).alias("halves")))
+        long = n >= LEAST_TOKENS
+        return F.when(long | line.rlike(r"[\p{L}\p{N}]"), F.struct(
+            F.xxhash64(n, own).alias("wording"), F.when(long & worded, F.xxhash64(n, form)).alias("form"),
+            F.when(worded & (n >= LEAST_VARIABLE), F.array(*halves)).alias("halves"), (~long).alias("short")))
 
     return _once(_once(_tokens(line), lambda own: F.struct(own.alias("own"), _with_fields(line, own).alias("form"))), keys)
 
@@ -91,8 +95,8 @@ def _varied_forms(docs: DataFrame, forms: DataFrame) -> DataFrame:
              .select(F.explode(F.split("text", "\n")).alias("words"))
              .select("words", _keys(F.col("words"))["form"].alias("form")))
     worded = lines.join(small_side(alike), "form").dropDuplicates(["form"])
-    open_ones = persisted(worded.select("form", "n", "first", "last", F.explode(_open_stretches(
-        _with_fields(F.col("words"), _tokens(F.col("words"))))).alias("template")))
+    open_ones = persisted(worded.select("form", "n", "first", "last", F.explode(_once(
+        _with_fields(F.col("words"), _tokens(F.col("words"))), _open_stretches)).alias("template")))
     recurring = _recurring(open_ones, "template").filter("kinds > 1").select("template", "first")
     return open_ones.select("form", "template").join(recurring, "template").select("form", "first")
 
@@ -100,16 +104,21 @@ def _varied_forms(docs: DataFrame, forms: DataFrame) -> DataFrame:
 def recurring_lines(docs: DataFrame) -> DataFrame:
     """Places of lines to drop: doc_id, text_hash, dropped (sorted line numbers from 0).
 
-    A line of four tokens or more recurs if another document has it as well. It
-    also recurs if three lines or more, in more than one document, are equal but
-    for their variable fields, or but for these and up to three tokens in a row.
+    A line of four tokens or more recurs if another document has it as well, a
+    shorter one if seven documents have it. Three lines of four tokens or more,
+    in more than one document, also recur if they are equal but for their
+    variable fields, or but for these and up to three tokens in a row.
     The document with the least id keeps its lines, all others lose theirs; so
     all that is lost altogether is what stood in the variable places.
     """
     lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
                         F.posexplode(F.split("text", "\n")).alias("line", "words"))
-    places = persisted(lines.select("doc_id", "text_hash", "line", _keys(F.col("words")).alias("keys"))
-                       .filter("keys IS NOT NULL").select("doc_id", "text_hash", "line", "keys.*"))
+    # Written before its parts are read, so the keys of a line are computed once.
+    keyed = persisted(lines.select("doc_id", "text_hash", "line", _keys(F.col("words")).alias("keys")))
+    every = keyed.filter("keys IS NOT NULL").select("doc_id", "text_hash", "line", "keys.*")
+    short = every.filter("short").groupBy("wording").agg(
+        F.count_distinct("doc_id").alias("documents"), F.min("doc_id").alias("first"))
+    places = every.filter("NOT short")
     wordings = persisted(places.groupBy("wording", "form", "halves").agg(
         F.count("*").alias("n"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last")))
     forms = persisted(wordings.filter("form IS NOT NULL").groupBy("form", "halves").agg(
@@ -117,8 +126,9 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     by_form = _recurring(forms, "form").select("form", "first").union(_varied_forms(docs, forms))
     recurring = (wordings.filter("first < last").select("wording", "first")
                  .union(wordings.select("wording", "form").join(by_form, "form").select("wording", "first"))
-                 .groupBy("wording").agg(F.min("first").alias("first")))
-    return (places.select("doc_id", "text_hash", "line", "wording").join(recurring, "wording")
+                 .groupBy("wording").agg(F.min("first").alias("first"))
+                 .union(short.filter(F.col("documents") >= SHORT_LINE_DOCUMENTS).select("wording", "first")))
+    return (every.select("doc_id", "text_hash", "line", "wording").join(recurring, "wording")
             .filter(F.col("doc_id").isNull() | (F.col("doc_id") > F.col("first")))
             .groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("line")).alias("dropped")))
 
