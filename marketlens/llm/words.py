@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -31,7 +32,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def _block_words(data: np.ndarray, prefix: int | None) -> tuple[np.ndarray, np.ndarray]:
+def _block_words(data: np.ndarray, prefix: int | None, keep_case: bool) -> tuple[np.ndarray, np.ndarray]:
     """Starts and hashes of the words in a block of bytes."""
     space = _IS_SPACE[data]
     edges = np.flatnonzero(np.diff(np.concatenate(([True], space, [True])).astype(np.int8)))
@@ -39,16 +40,17 @@ def _block_words(data: np.ndarray, prefix: int | None) -> tuple[np.ndarray, np.n
     if prefix:
         ends = np.minimum(ends, starts + prefix)
     size = 1 << max(10, int(len(data)).bit_length())
-    values = _BYTE_VALUES[_LOWER[data]] * _powers(_BASE, size)[:len(data)]
+    values = _BYTE_VALUES[data if keep_case else _LOWER[data]] * _powers(_BASE, size)[:len(data)]
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)))
     inverse = _powers(pow(_BASE, -1, 1 << 64), size)
     return starts, mix((sums[ends] - sums[starts]) * inverse[starts])
 
 
-def text_words(texts: list[str | None], prefix: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+def text_words(texts: list[str | None], prefix: int | None = None,
+               keep_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words of ``texts`` in order, and where each text's words begin.
 
-    Words stand between ASCII white space; only A-Z are lower-cased. Text i has
+    Words stand between ASCII white space; only A-Z are lower-cased, unless ``keep_case``. Text i has
     the words ``bounds[i]:bounds[i + 1]``. With ``prefix`` only so many leading
     bytes of each word count. Bytes are read in blocks that end at
     white space, so memory stays bounded however long a text is.
@@ -61,13 +63,23 @@ def text_words(texts: list[str | None], prefix: int | None = None) -> tuple[np.n
         end = min(at + BLOCK_BYTES, len(data))
         while end < len(data) and not _IS_SPACE[data[end - 1]]:
             end += 1
-        found, values = _block_words(data[at:end], prefix)
+        found, values = _block_words(data[at:end], prefix, keep_case)
         starts.append(found + at)
         hashes.append(values)
         at = end
     return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), text_starts)
 
 
+def groups_of_size(sizes: np.ndarray, most: int) -> Iterator[slice]:
+    """Slices of consecutive items whose sizes sum to ``most`` or less; a larger item is alone."""
+    ends, start = np.cumsum(sizes), 0
+    while start < len(sizes):
+        before = ends[start - 1] if start else 0
+        end = max(int(np.searchsorted(ends, before + most, "right")), start + 1)
+        yield slice(start, end)
+        start = end
+
+
 def shingles(words: np.ndarray, width: int = 5) -> np.ndarray:
     """Sorted distinct hashes of runs of ``width`` words; a shorter text is one run, no words none."""
     if not len(words):
