@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
+from base64 import b64decode
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -17,166 +18,172 @@ from marketlens.llm.storage import persisted, rewritten
 from marketlens.llm.words import groups_of_size
 
 CHARS_AT_ONCE = 2_000_000
-CACHED_CHUNKS = 300_000
+CACHED_CHUNKS = 400_000
 # Id pairs sent to every executor, at about 50 bytes each; rarer pairs are looked up by a shuffled join.
 LOOKUP_PAIRS = 500_000
 # A chunk is white space and what follows it, up to the next space or line feed after a visible character.
 CHUNK = re.compile(r"[ \n]\s*\S*(?:[^\S \n]\s*\S*)*")
+# How the byte-level tokenizer splits text before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ALIGNED = ("doc_id {id}, n_a long, n_b long, n_groups long, n_links long, groups string, "
            "pairs array<long>, times array<int>")
 
 
-class _Side:
-    """Ids and byte lengths of the tokens of every known chunk, end to end."""
+def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All items end to end, and how many each list has."""
+    count = np.fromiter(map(len, lists), np.int64, len(lists))
+    return np.fromiter(chain.from_iterable(lists), np.int64, count.sum()), count
 
-    def __init__(self) -> None:
-        self.clear()
 
-    def clear(self) -> None:
-        self.ids, self.sizes, self.starts = array("i"), array("i"), array("q", [0])
+def _tokens(ids: np.ndarray, sizes: np.ndarray, chunk: np.ndarray) -> pd.DataFrame:
+    """One row per token: its first and end byte within all chunks together, its chunk and id."""
+    end = np.cumsum(sizes)
+    return pd.DataFrame({"start": end - sizes, "chunk": chunk, "id": ids, "end": end})
 
-    def add(self, ids: list[int], sizes: list[int]) -> None:
-        self.ids.extend(ids)
-        self.sizes.extend(sizes)
-        self.starts.append(len(self.ids))
 
-    def tokens(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids, byte lengths and number per chunk of the tokens of ``chunks``."""
-        starts = np.array(self.starts)
-        count = (starts[1:] - starts[:-1])[chunks]
-        at = np.repeat(starts[chunks] - np.cumsum(count) + count, count) + np.arange(count.sum())
-        return np.array(self.ids)[at], np.array(self.sizes)[at], count
+def overlaps(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
+    """All pairs (id_a, id_b) of tokens that share a byte, by chunk.
+
+    The start of each token lies in one token of the other side. Looking it up
+    from both sides finds every overlap; equal starts are found twice and kept once.
+    """
+    from_a = pd.merge_asof(a, b, on="start", by="chunk", suffixes=("_a", "_b"))
+    from_b = pd.merge_asof(b, a.assign(first=a["start"]), on="start", by="chunk", suffixes=("_b", "_a"))
+    columns = ["chunk", "id_a", "id_b"]
+    return pd.concat([from_a[columns], from_b.loc[from_b["first"] < from_b["start"], columns]]).sort_values(
+        "chunk", kind="stable")
+
+
+def _marked_groups(a: pd.DataFrame, b: pd.DataFrame, names: list[str]) -> tuple[list[str], np.ndarray]:
+    """Every token's id with the mark before it, in printed order, and which tokens of ``a`` end a group."""
+    cut_a, cut_b = (np.isin(x["end"].to_numpy(), y["end"].to_numpy(), assume_unique=True) for x, y in ((a, b), (b, a)))
+    group_a, group_b = np.cumsum(cut_a) - cut_a, np.cumsum(cut_b) - cut_b
+    shown = np.empty(len(a) + len(b), np.int64)
+    n = len(names) // 3
+    for own, other, side, mark, tokens in ((group_a, group_b, "left", 0, a), (group_b, group_a, "right", 2, b)):
+        first = np.diff(own, prepend=-1) != 0
+        shown[np.arange(len(own)) + np.searchsorted(other, own, side)] = tokens["id"] + n * np.where(first, mark, 1)
+    return [names[i] for i in shown.tolist()], cut_a
 
 
-class ChunkEncoder:
-    """Tokens of both tokenizers for chunks of text, each encoded once.
+class ChunkAligner:
+    """Aligned tokens of both tokenizers for chunks of text, each aligned once.
 
     Neither tokenizer has tokens that reach over the start of a chunk, so the
-    tokens of a text are those of its chunks. The piece tokenizer's vocabulary is
+    alignment of a text is that of its chunks, one after the other. The piece tokenizer's vocabulary is
     checked for this. Chunks are forgotten when there are too many.
     """
 
     def __init__(self, byte_level: str, pieces: str):
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
+        from tiktoken import Encoding
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.byte_level = Tokenizer.from_file(byte_level)
-        self.byte_level.encode_special_tokens = True
+        with open(byte_level, "rb") as file:
+            ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+        self.byte_level = Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.bytes_a = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.bytes_a[list(ranks.values())] = [len(token) for token in ranks]
         self.pieces = SentencePieceProcessor(model_file=pieces)
         names = [self.pieces.id_to_piece(i) for i in range(self.pieces.get_piece_size())]
         if any(re.search("[^▁]▁|\n", name) for name in names):
             raise ValueError(f"{pieces} has pieces that reach over the start of a word")
-        self.piece_bytes = [bytes([int(name[3:5], 16)]) if self.pieces.is_byte(i) else name.replace("▁", " ").encode()
-                            for i, name in enumerate(names)]
+        self.text_b = [bytes([int(name[3:5], 16)]) if self.pieces.is_byte(i) else name.replace("▁", " ").encode()
+                       for i, name in enumerate(names)]
+        self.bytes_b = np.array([len(text) for text in self.text_b])
+        self.names = [f"{mark}{i}" for mark in ";,|" for i in range(max(len(self.bytes_a), len(names)))]
+        self._forget()
+
+    def _forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.unequal: set[int] = set()
-        self.a, self.b = _Side(), _Side()
+        self.altered: set[int] = set()
+        self.groups: list[str] = []
+        # Per chunk: tokens of both sides, groups and links; then all id pairs end to end.
+        self.figures = np.zeros((0, 4), np.int64)
+        self.pairs = np.zeros(0, np.int64)
 
     def _learn(self, chunks: list[str]) -> None:
-        encoded = self.byte_level.encode_batch(chunks, add_special_tokens=False)
+        ids_a, n_a = _flat([self.byte_level.encode_ordinary(chunk) for chunk in chunks])
         # The tokenizer puts a space first; a line feed after it stays a token of its own.
-        ids_of_pieces = self.pieces.encode(["\n" + chunk for chunk in chunks], num_threads=1)
-        for chunk, of_a, of_b in zip(chunks, encoded, ids_of_pieces):
-            own = [self.piece_bytes[i] for i in of_b[2:]]
-            text = chunk.encode()
-            lengths = [len(token) for token in of_a.tokens]  # one character for each byte
-            if sum(lengths) != len(text) or b"".join(own) != text:
-                self.unequal.add(len(self.known))
-            self.known[chunk] = len(self.known)
-            self.a.add(of_a.ids, lengths)
-            self.b.add(of_b[2:], [len(piece) for piece in own])
-
-    def chunks(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers of all chunks in order, and how many each text has; none if a tokenizer alters the text."""
+        of_b = [ids[2:] for ids in self.pieces.encode(["\n" + chunk for chunk in chunks], num_threads=1)]
+        ids_b, n_b = _flat(of_b)
+        numbers = np.arange(len(chunks))
+        a = _tokens(ids_a, self.bytes_a[ids_a], np.repeat(numbers, n_a))
+        b = _tokens(ids_b, self.bytes_b[ids_b], np.repeat(numbers, n_b))
+        texts = [chunk.encode() for chunk in chunks]
+        written = [b"".join([self.text_b[i] for i in ids]) for ids in of_b]
+        altered = [i for i, (text, own) in enumerate(zip(texts, written)) if text != own]
+        if altered:  # these texts will have no tokens; align the rest
+            self.altered.update(len(self.known) + i for i in altered)
+            a, b = a[~a["chunk"].isin(altered)], b[~b["chunk"].isin(altered)]
+            a, b = (_tokens(side["id"].to_numpy(), (side["end"] - side["start"]).to_numpy(), side["chunk"].to_numpy())
+                    for side in (a, b))
+        shown, cut = _marked_groups(a, b, self.names)
+        links = overlaps(a, b)
+        n_a, n_b, n_links = (np.bincount(side["chunk"], minlength=len(chunks)) for side in (a, b, links))
+        n_groups = np.bincount(a["chunk"][cut], minlength=len(chunks))
+        ends = np.cumsum(n_a + n_b).tolist()
+        self.groups += ["".join(shown[start:end]) for start, end in zip([0, *ends], ends)]
+        self.figures = np.concatenate((self.figures, np.column_stack((n_a, n_b, n_groups, n_links))))
+        self.pairs = np.concatenate((self.pairs, links["id_a"].to_numpy(np.int64) * len(self.text_b) + links["id_b"].to_numpy(np.int64)))
+        self.known.update(zip(chunks, range(len(self.known), len(self.known) + len(chunks))))
+
+    def align(self, texts: list[str | None]) -> pd.DataFrame:
+        """The columns of ``aligned_tokens`` but doc_id."""
         if len(self.known) > CACHED_CHUNKS:
-            self.known.clear()
-            self.unequal.clear()
-            self.a.clear()
-            self.b.clear()
+            self._forget()
         split = [CHUNK.findall(" " + text) if text else [] for text in texts]
-        self._learn(list(dict.fromkeys(chunk for chunks in split for chunk in chunks if chunk not in self.known)))
-        numbers = [[self.known[chunk] for chunk in chunks] for chunks in split]
-        if self.unequal:
-            numbers = [[] if self.unequal.intersection(own) else own for own in numbers]
-        return np.array([n for own in numbers for n in own], np.int64), np.array([len(own) for own in numbers], np.int64)
+        new = set().union(*split).difference(self.known)
+        if new:
+            self._learn(sorted(new))
+        found = [list(map(self.known.__getitem__, chunks)) for chunks in split]
+        if self.altered:
+            found = [[] if self.altered.intersection(own) else own for own in found]
+        chunks, per_text = _flat(found)
+        text = np.repeat(np.arange(len(texts)), per_text)
+        figures = np.zeros((len(texts), 4), np.int64)
+        for column in range(4):
+            figures[:, column] = np.bincount(text, self.figures[chunks, column], len(texts))
+        count = self.figures[chunks, 3]
+        first = (np.cumsum(self.figures[:, 3]) - self.figures[:, 3])[chunks]
+        at = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+        n_pairs = len(self.bytes_a) * len(self.text_b)
+        keys = np.sort(np.repeat(text, count) * n_pairs + self.pairs[at])
+        new = np.flatnonzero(np.diff(keys, prepend=-1))
+        times = np.diff(new, append=len(keys)).astype(np.int32)
+        keys = keys[new]
+        parts = np.searchsorted(keys, np.arange(1, len(texts)) * n_pairs)
+        a, b = np.divmod(keys % n_pairs, len(self.text_b))
+        return pd.DataFrame({
+            "n_a": figures[:, 0], "n_b": figures[:, 1], "n_groups": figures[:, 2], "n_links": figures[:, 3],
+            "groups": ["".join([self.groups[i] for i in own])[1:] for own in found],
+            "pairs": np.split(a << 32 | b, parts), "times": np.split(times, parts)})
 
 
 @lru_cache(maxsize=1)
-def chunk_encoder(byte_level: str, pieces: str) -> ChunkEncoder:
-    """One encoder per Python worker, so that chunks stay known from task to task."""
-    return ChunkEncoder(byte_level, pieces)
-
-
-def _tokens(side: _Side, chunks: np.ndarray, per_text: np.ndarray) -> pd.DataFrame:
-    """One row per token: its text, id, and first and end byte within all texts together."""
-    ids, sizes, count = side.tokens(chunks)
-    end = np.cumsum(sizes, dtype=np.int64)
-    text = np.repeat(np.repeat(np.arange(len(per_text)), per_text), count)
-    return pd.DataFrame({"start": end - sizes, "text": text, "id": ids, "end": end, "token": np.arange(len(ids))})
-
-
-def overlaps(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
-    """All pairs (id_a, id_b) of tokens that share a byte, with their text.
-
-    The start of each token lies in one token of the other side. Looking it up
-    from both sides finds every overlap; equal starts are found twice and kept once.
-    """
-    from_a = pd.merge_asof(a, b, on="start", by="text", suffixes=("_a", "_b"))
-    from_b = pd.merge_asof(b, a.assign(first=a["start"]), on="start", by="text", suffixes=("_b", "_a"))
-    columns = ["text", "id_a", "id_b"]
-    return pd.concat([from_a[columns], from_b.loc[from_b["first"] < from_b["start"], columns]])
-
-
-def _groups(a: pd.DataFrame, b: pd.DataFrame, names: list[str]) -> tuple[list[str], np.ndarray]:
-    """For each token in printed order its text with the mark before it, and the groups' last tokens of ``a``."""
-    cut_a, cut_b = (np.isin(x["end"].to_numpy(), y["end"].to_numpy(), assume_unique=True) for x, y in ((a, b), (b, a)))
-    group_a, group_b = np.cumsum(cut_a) - cut_a, np.cumsum(cut_b) - cut_b
-    shown = np.empty(len(a) + len(b), np.int64)
-    n = len(names) // 3
-    for own, other, side, mark, tokens in ((group_a, group_b, "left", 0, a), (group_b, group_a, "right", 2, b)):
-        first = np.diff(own, prepend=-1) != 0
-        shown[np.arange(len(own)) + np.searchsorted(other, own, side)] = tokens["id"] + n * np.where(first, mark, 1)
-    return [names[i] for i in shown.tolist()], cut_a
+def chunk_aligner(byte_level: str, pieces: str) -> ChunkAligner:
+    """One aligner per Python worker, so that chunks stay known from task to task."""
+    return ChunkAligner(byte_level, pieces)
 
 
 def aligned_tokens(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
     """The tokens of each text by two tokenizers, aligned by their bytes.
 
-    ``byte_level`` (a) and ``pieces`` (b) are paths of tokenizer files that every
-    executor can read; both encode a space and the text. Places where tokens of both sides end
-    cut them into groups. Returns per row of ``docs``: doc_id; n_a and n_b
-    (tokens), n_groups; n_links (pairs of tokens that share a byte); groups, as
-    ``a1,a2|b1;a3|b2,b3`` in ids; and the id pairs (a << 32 | b) linked in the
-    text, with how often each is. Texts that are NULL, empty or altered by a
-    tokenizer have no tokens.
+    ``byte_level`` (a; ranks of byte sequences) and ``pieces`` (b) are paths of
+    tokenizer files that every executor can read; both encode a space and the
+    text. Places where tokens of both sides end cut them into groups. Returns
+    per row of ``docs``: doc_id; n_a and n_b (tokens), n_groups; n_links (pairs
+    of tokens that share a byte); groups, as ``a1,a2|b1;a3|b2,b3`` in ids; and
+    the id pairs (a << 32 | b) linked in the text, with how often each is.
+    Texts that are NULL, empty or altered by a tokenizer have no tokens.
     """
 
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = chunk_encoder(byte_level, pieces)
-        largest = max(encoder.byte_level.get_vocab_size(), len(encoder.piece_bytes))
-        names = [f"{mark}{i}" for mark in ";,|" for i in range(largest)]
+        aligner = chunk_aligner(byte_level, pieces)
         for batch in batches:
             for part in groups_of_size(batch["text"].str.len().fillna(0).to_numpy(np.int64), CHARS_AT_ONCE):
-                rows = batch.iloc[part]
-                found, per_text = encoder.chunks(rows["text"].tolist())
-                a, b = (_tokens(side, found, per_text) for side in (encoder.a, encoder.b))
-                numbers = np.arange(len(rows) + 1)
-                of_a, of_b = (np.searchsorted(side["text"], numbers) for side in (a, b))
-                shown, cut = _groups(a, b, names)
-                links = overlaps(a, b)
-                pair = links["id_a"].to_numpy(np.int64) << 32 | links["id_b"].to_numpy(np.int64)
-                order = np.lexsort((pair, links["text"]))
-                pair, text = pair[order], links["text"].to_numpy()[order]
-                new = np.flatnonzero((np.diff(pair, prepend=-1) != 0) | (np.diff(text, prepend=-1) != 0))
-                times = np.diff(new, append=len(pair)).astype(np.int32)
-                pairs, of_links = np.searchsorted(text[new], numbers), np.searchsorted(text, numbers)
-                cuts = np.concatenate(([0], np.cumsum(cut)))
-                yield pd.DataFrame({
-                    "doc_id": rows["doc_id"].to_numpy(), "n_a": np.diff(of_a), "n_b": np.diff(of_b),
-                    "n_groups": np.diff(cuts[of_a]), "n_links": np.diff(of_links),
-                    "groups": ["".join(shown[i:j])[1:] for i, j in zip(of_a + of_b, (of_a + of_b)[1:])],
-                    "pairs": np.split(pair[new], pairs[1:-1]), "times": np.split(times, pairs[1:-1])})
+                rows = aligner.align(batch["text"].iloc[part].tolist())
+                rows.insert(0, "doc_id", batch["doc_id"].iloc[part].to_numpy())
+                yield rows
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInPandas(align, ALIGNED.format(id=id_type))
@@ -226,7 +233,7 @@ def run_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """Alignment figures of every document, with a digest of its groups; needs TOKENIZER_DIR."""
     tokenizers = os.environ["TOKENIZER_DIR"]
     aligned = aligned_tokens(spark.read.parquet(f"{folder}/documents.parquet"),
-                             f"{tokenizers}/byte_bpe_50k.json", f"{tokenizers}/piece_bpe_32k.model")
+                             f"{tokenizers}/byte_bpe_50k.tiktoken", f"{tokenizers}/piece_bpe_32k.model")
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     stored = rewritten(aligned.withColumn("groups_sha256", digest).drop("groups").withColumn(
         "row", F.monotonically_increasing_id()))

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from marketlens.llm import alignment
 from tests.llm.support import ODD, documents, prose
 
-FILES = [os.path.join(os.environ.get("TOKENIZER_DIR", ""), name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+WHOLE, *FILES = [os.path.join(os.environ.get("TOKENIZER_DIR", ""), name)
+                 for name in ("byte_bpe_50k.json", "byte_bpe_50k.tiktoken", "piece_bpe_32k.model")]
 AWKWARD = [
     "It's  the   dog's\n\n  bone, isn't it?\t ", " leading", "trailing ", "tabs\tand\r\nreturns;\r\n end", "é ﬁ Ａ naïve",
     "no break　spaces  thin\n mixed", "low ▁ bar", "<|endoftext|> <s> <0x41> </s>", "\x00\x1c a\x1cb \x1f c\x85\x85 d",
@@ -29,19 +30,17 @@ def _spans(ids, parts):
 def _expected(text):
     """Tokens of the whole text at once, aligned by looking at every pair."""
     from sentencepiece import SentencePieceProcessor
-    from tokenizers import Tokenizer, pre_tokenizers
+    from tokenizers import Tokenizer
 
-    byte_level, pieces = Tokenizer.from_file(FILES[0]), SentencePieceProcessor(model_file=FILES[1])
+    byte_level, pieces = Tokenizer.from_file(WHOLE), SentencePieceProcessor(model_file=FILES[1])
     byte_level.encode_special_tokens = True
     encoded = byte_level.encode(" " + (text or ""), add_special_tokens=False)
     of_b = pieces.encode(text or "")
     b = [bytes([int(pieces.id_to_piece(i)[3:5], 16)]) if pieces.is_byte(i) else pieces.id_to_piece(i).replace("▁", " ").encode()
          for i in of_b]
-    assert len(pre_tokenizers.ByteLevel.alphabet()) == 256
-    a, b = _spans(encoded.ids, encoded.tokens), _spans(of_b, b)
-    if not text or b"".join(bytes([int(pieces.id_to_piece(i)[3:5], 16)]) if pieces.is_byte(i)
-                            else pieces.id_to_piece(i).replace("▁", " ").encode() for i in of_b) != (" " + text).encode():
+    if not text or b"".join(b) != (" " + text).encode():
         return 0, 0, 0, 0, "", Counter()
+    a, b = _spans(encoded.ids, encoded.tokens), _spans(of_b, b)
     links = Counter((i, j) for i, s, e in a for j, t, f in b if s < f and t < e)
     ends = sorted({e for *_, e in a} & {e for *_, e in b})
     groups = []
