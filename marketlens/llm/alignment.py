@@ -19,10 +19,13 @@ from marketlens.llm.words import groups_of_size
 
 CHARS_AT_ONCE = 2_000_000
 CACHED_CHUNKS = 400_000
+CHUNKS_IN_ROW = 1000
 # Id pairs sent to every executor, at about 50 bytes each; rarer pairs are looked up by a shuffled join.
 LOOKUP_PAIRS = 500_000
 # A chunk is white space and what follows it, up to the next space or line feed after a visible character.
 CHUNK = re.compile(r"[ \n]\s*\S*(?:[^\S \n]\s*\S*)*")
+# The same, and faster, for texts in which no other white space stands before a space or line feed.
+PLAIN_CHUNK, OTHER_SPACE = re.compile(r"[ \n]+[^ \n]*"), re.compile(r"[^\S \n][ \n]")
 # How the byte-level tokenizer splits text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ALIGNED = ("doc_id {id}, n_a long, n_b long, n_groups long, n_links long, groups string, "
@@ -35,6 +38,12 @@ def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     return np.fromiter(chain.from_iterable(lists), np.int64, count.sum()), count
 
 
+def _chunks(text: str | None) -> list[str]:
+    if not text:
+        return []
+    return (CHUNK if OTHER_SPACE.search(text) else PLAIN_CHUNK).findall(" " + text)
+
+
 def _tokens(ids: np.ndarray, sizes: np.ndarray, chunk: np.ndarray) -> pd.DataFrame:
     """One row per token: its first and end byte within all chunks together, its chunk and id."""
     end = np.cumsum(sizes)
@@ -66,6 +75,15 @@ def _marked_groups(a: pd.DataFrame, b: pd.DataFrame, names: list[str]) -> tuple[
     return [names[i] for i in shown.tolist()], cut_a
 
 
+def _rows(chunks: list[str]) -> Iterator[str]:
+    """The chunks joined to few long rows, none with white space inside that ended a chunk."""
+    start = 0
+    for i, chunk in enumerate(chunks, 1):
+        if chunk[-1].isspace() or i == len(chunks) or i - start == CHUNKS_IN_ROW:
+            yield "".join(chunks[start:i])
+            start = i
+
+
 class ChunkAligner:
     """Aligned tokens of both tokenizers for chunks of text, each aligned once.
 
@@ -102,16 +120,21 @@ class ChunkAligner:
         self.pairs = np.zeros(0, np.int64)
 
     def _learn(self, chunks: list[str]) -> None:
-        ids_a, n_a = _flat([self.byte_level.encode_ordinary(chunk) for chunk in chunks])
+        texts = [chunk.encode() for chunk in chunks]
+        ends = np.cumsum([len(text) for text in texts])
+        # Visible ends keep chunks apart in a row; the last chunk of a text may end in white space.
+        ids_a = [i for row in _rows(chunks) for i in self.byte_level.encode_ordinary(row)]
+        ids_a = np.array(ids_a, np.int64)
+        n_a = np.diff(np.searchsorted(np.cumsum(self.bytes_a[ids_a]), ends, "right"), prepend=0)
         # The tokenizer puts a space first; a line feed after it stays a token of its own.
         of_b = [ids[2:] for ids in self.pieces.encode(["\n" + chunk for chunk in chunks], num_threads=1)]
         ids_b, n_b = _flat(of_b)
         numbers = np.arange(len(chunks))
         a = _tokens(ids_a, self.bytes_a[ids_a], np.repeat(numbers, n_a))
         b = _tokens(ids_b, self.bytes_b[ids_b], np.repeat(numbers, n_b))
-        texts = [chunk.encode() for chunk in chunks]
-        written = [b"".join([self.text_b[i] for i in ids]) for ids in of_b]
-        altered = [i for i, (text, own) in enumerate(zip(texts, written)) if text != own]
+        altered = []
+        if b"".join(map(self.text_b.__getitem__, ids_b.tolist())) != b"".join(texts):
+            altered = [i for i, ids in enumerate(of_b) if b"".join([self.text_b[j] for j in ids]) != texts[i]]
         if altered:  # these texts will have no tokens; align the rest
             self.altered.update(len(self.known) + i for i in altered)
             a, b = a[~a["chunk"].isin(altered)], b[~b["chunk"].isin(altered)]
@@ -131,7 +154,7 @@ class ChunkAligner:
         """The columns of ``aligned_tokens`` but doc_id."""
         if len(self.known) > CACHED_CHUNKS:
             self._forget()
-        split = [CHUNK.findall(" " + text) if text else [] for text in texts]
+        split = [_chunks(text) for text in texts]
         new = set().union(*split).difference(self.known)
         if new:
             self._learn(sorted(new))
