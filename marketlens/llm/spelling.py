@@ -39,7 +39,8 @@ def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                         at = code % len(run)
                         run = run[:at] + run[at + 1:]
                     counts[run] += n
-            yield pd.DataFrame({"word": list(counts), "n": list(counts.values())}, columns=["word", "n"])
+            if counts:
+                yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
 
 
 def vocabulary(docs: DataFrame) -> DataFrame:
@@ -136,24 +137,23 @@ def _near(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Near words within every group of rows with the same half; rows come sorted."""
     waiting: list[pd.DataFrame] = []
 
-    def pairs(rows: pd.DataFrame) -> pd.DataFrame:
+    def pairs(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
         half = rows["half"].to_numpy()
         edges = np.concatenate(([0], np.flatnonzero(half[1:] != half[:-1]) + 1, [len(rows)]))
         found = [pair for a, b in zip(edges[:-1], edges[1:]) if b - a > 1 for pair in _near_in_group(rows.iloc[a:b])]
-        return pd.DataFrame(found, columns=["word", "near", "near_n"])
+        if found:
+            yield pd.DataFrame(found, columns=["word", "near", "near_n"])
 
     for batch in batches:
         if not len(batch):
             continue
-        last = batch["half"] == batch["half"].iloc[-1]
-        if waiting and (batch["half"].iloc[0] != waiting[-1]["half"].iloc[-1] or not last.all()):
+        if waiting and batch["half"].iloc[-1] != waiting[0]["half"].iloc[0]:
             batch, waiting = pd.concat([*waiting, batch], ignore_index=True), []
-            last = batch["half"] == batch["half"].iloc[-1]
-        if not last.all():
-            yield pairs(batch[~last])
+        last = (batch["half"] == batch["half"].iloc[-1]).to_numpy()
+        yield from pairs(batch[~last])
         waiting.append(batch[last])
     if waiting:
-        yield pairs(pd.concat(waiting, ignore_index=True))
+        yield from pairs(pd.concat(waiting, ignore_index=True))
 
 
 def near_words(words: DataFrame) -> DataFrame:
