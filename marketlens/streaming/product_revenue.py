@@ -4,53 +4,36 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.session import fresh_folder
-from marketlens.streaming import increments
 from marketlens.streaming.sources import BACKLOG_FILES_PER_BATCH, stream_table, table_glob
+from marketlens.streaming.totals import start_totals_table
 
 TABLE = "retail_sales"
-INCREMENT_SCHEMA = T.StructType([
-    T.StructField("prod_id", T.LongType()),
-    T.StructField("sales_day", T.DateType()),
-    T.StructField("total_quantity", T.LongType()),
-    T.StructField("revenue", T.LongType()),
-])
-KEYS = ["prod_id", "sales_day"]
-SUMS = ["total_quantity", "revenue"]
 
 
-def daily_increment(batch: DataFrame) -> DataFrame:
-    """Units and paid revenue per product and day within one batch of lines.
+def daily_revenue(lines: DataFrame) -> DataFrame:
+    """Units and paid revenue per product and day, of a table or a stream of lines.
 
     A late line counts toward the day of its own transaction time.
     """
-    return (batch.groupBy("prod_id", F.to_date("start_txn_time").alias("sales_day"))
+    return (lines.groupBy("prod_id", F.to_date("start_txn_time").alias("sales_day"))
             .agg(F.sum("qty").cast("bigint").alias("total_quantity"),
                  F.sum(F.col("qty").cast("bigint") * F.col("price")).alias("revenue")))
 
 
 def start_product_revenue_stream(spark: SparkSession, source: str, state: str,
                                  max_files_per_trigger: int | None = BACKLOG_FILES_PER_BATCH,
-                                 available_now: bool = True,
-                        snapshot_every: int = increments.SNAPSHOT_EVERY) -> StreamingQuery:
-    """Stream sale-line files from ``source`` and record daily increments under ``state``."""
+                                 available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+    """Stream sale-line files from ``source`` and keep the daily table under ``state`` current."""
     stream = stream_table(spark, source, TABLE, max_files_per_trigger)
-    return increments.start(stream, daily_increment, f"{state}/increments",
-                            f"{state}/checkpoint", INCREMENT_SCHEMA, KEYS, SUMS,
-                            available_now, snapshot_every=snapshot_every)
+    return start_totals_table(daily_revenue(stream), lambda totals: totals, f"{state}/daily", f"{state}/checkpoint",
+                              available_now, processing_time)
 
 
 def daily_product_revenue(spark: SparkSession, state: str) -> DataFrame:
-    """Current units and revenue per product and day."""
-    return increments.merged(spark, f"{state}/increments", INCREMENT_SCHEMA, KEYS, SUMS)
-
-
-def publish_daily_product_revenue(spark: SparkSession, state: str) -> DataFrame:
-    """Write the current totals to ``<state>/daily`` and read them back."""
-    daily_product_revenue(spark, state).write.mode("overwrite").parquet(f"{state}/daily")
+    """Units and revenue per product and day, as of the last micro-batch."""
     return spark.read.parquet(f"{state}/daily")
 
 
@@ -65,4 +48,4 @@ def run_stream_daily_product_revenue(spark: SparkSession, base_dir: str) -> Data
     """Stream all sale lines of ``base_dir`` into a fresh state folder and return the totals."""
     state = fresh_folder(spark, "daily_product_revenue")
     start_product_revenue_stream(spark, table_glob(base_dir, TABLE), state).awaitTermination()
-    return publish_daily_product_revenue(spark, state)
+    return daily_product_revenue(spark, state)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marketlens.plans import bank, pizza
 from marketlens.sources.tables import read_table
-from marketlens.streaming import deliveries, increments, ledger, product_revenue
+from marketlens.streaming import deliveries, ledger, product_revenue
 from marketlens.streaming.sources import table_glob
 from tests.support import CHECKED_SETS, assert_matches_sql, rows_of, schema_of
 
@@ -73,34 +73,33 @@ def test_ledger_stream_job_matches_batch(spark, small_root):
     assert got == want
 
 
-def test_ledger_snapshots_keep_results_exact(spark, small_root, tmp_path):
-    paths = _arrive_in_chunks(spark, small_root, "bank_transactions", f"{tmp_path}/in", 5)
-    source, state = f"{tmp_path}/source", f"{tmp_path}/state"
-    _stage(spark, paths[:3], source)
-    ledger.start_ledger_stream(spark, source, state, max_files_per_trigger=1,
-                               snapshot_every=2).awaitTermination()
-    _stage(spark, paths[3:], source)
-    ledger.start_ledger_stream(spark, source, state, max_files_per_trigger=1,
-                               snapshot_every=2).awaitTermination()
-    assert sorted(os.listdir(f"{state}/increments/snapshots")) == ["through=1", "through=3"]
-    superseded = increments.superseded_folders(spark, f"{state}/increments",
-                                               ledger.INCREMENT_SCHEMA)
-    assert superseded == [f"{state}/increments/snapshots/through=1"]
-    got = sorted(rows_of(ledger.ledger_balances(spark, state)))
-    want = sorted(rows_of(ledger.run_ledger_stream_balance(spark, small_root)))
-    assert got == want
-
-
-def test_half_written_state_is_not_read(spark, small_root, tmp_path):
+def test_balance_table_is_current_while_the_stream_runs(spark, small_root, tmp_path):
     paths = _arrive_in_chunks(spark, small_root, "bank_transactions", f"{tmp_path}/in", 3)
     source, state = f"{tmp_path}/source", f"{tmp_path}/state"
+    _stage(spark, paths[:1], source)
+    query = ledger.start_ledger_stream(spark, source, state, processing_time="0 seconds")
+    try:
+        for seen in (1, 3):
+            query.processAllAvailable()
+            arrived = spark.read.parquet(*paths[:seen])
+            want = rows_of(ledger.with_closing_balance(ledger.monthly_net(arrived)))
+            assert query.isActive and sorted(rows_of(ledger.ledger_balances(spark, state)), key=repr) == sorted(want, key=repr)
+            _stage(spark, paths[1:] if seen == 1 else [], source)
+    finally:
+        query.stop()
+
+
+def test_repeated_batch_counts_once(spark, small_root, tmp_path):
+    """A stop after the table was written but before the batch was recorded repeats the batch."""
+    paths = _arrive_in_chunks(spark, small_root, "bank_transactions", f"{tmp_path}/in", 2)
+    source, state = f"{tmp_path}/source", f"{tmp_path}/state"
     _stage(spark, paths, source)
-    ledger.start_ledger_stream(spark, source, state, max_files_per_trigger=1, snapshot_every=2).awaitTermination()
+    ledger.start_ledger_stream(spark, source, state, max_files_per_trigger=1).awaitTermination()
     want = sorted(rows_of(ledger.ledger_balances(spark, state)))
-    # What a crash leaves between writing rows and publishing them; the row is made up.
-    stray = spark.createDataFrame([(1, None, 5)], ledger.INCREMENT_SCHEMA)
-    for folder in ("snapshots/through=3", "snapshots/through=1", "batches/gen=0/batch_id=2", "batches/gen=0/batch_id=3"):
-        stray.write.parquet(f"{state}/increments/{folder}/attempt=0-stray")
+    last = max(os.listdir(f"{state}/checkpoint/commits"), key=lambda name: (name.isdigit(), name))
+    for name in (last, f".{last}.crc"):
+        os.remove(f"{state}/checkpoint/commits/{name}")
+    ledger.start_ledger_stream(spark, source, state, max_files_per_trigger=1).awaitTermination()
     assert want and sorted(rows_of(ledger.ledger_balances(spark, state))) == want
 
 
@@ -127,7 +126,7 @@ def test_product_revenue_stream_counts_late_lines(spark, small_root, tmp_path):
     product_revenue.start_product_revenue_stream(spark, source, state).awaitTermination()
     got = sorted(rows_of(product_revenue.daily_product_revenue(spark, state)), key=repr)
     raw = read_table(spark, small_root, "retail_sales")
-    want = sorted(rows_of(product_revenue.daily_increment(raw)), key=repr)
+    want = sorted(rows_of(product_revenue.daily_revenue(raw)), key=repr)
     assert got == want
 
 
