@@ -163,6 +163,31 @@ def ingredient_totals(orders: DataFrame, recipes: DataFrame, toppings: DataFrame
         F.coalesce("added", F.lit(0)).alias("times_added"), F.coalesce("used", F.lit(0)).alias("total_used"))
 
 
+def kitchen_tickets(orders: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
+    """What to make for each order: every different pizza with its toppings, and how many of it.
+
+    A pizza gets its recipe's toppings that it does not exclude, and one portion
+    for each mention in its extras. Toppings are listed by id, with their names and
+    the number of portions in front if there are several; ids without a name
+    appear as they are.
+    """
+    names = toppings.groupBy("topping_id").agg(F.min("topping_name").alias("name")).agg(
+        F.map_from_entries(F.collect_list(F.struct("topping_id", "name")))).scalar()
+    pizzas = orders.join(recipes, "pizza_id", "left").select(
+        "order_id", "pizza_id", _ids("extras").alias("added"),
+        F.array_except(_ids("toppings"), _ids("exclusions")).alias("kept"), names.alias("names"))
+
+    def portions(topping: Column) -> Column:
+        mentions = F.size(F.filter("added", lambda extra: extra == topping))
+        n = mentions + F.array_contains("kept", topping).cast("int")
+        name = F.coalesce(F.element_at("names", topping), topping.cast("string"))
+        return F.when(n > 1, F.concat(n, F.lit("x"), name)).otherwise(name)
+
+    listed = F.transform(F.array_sort(F.array_distinct(F.concat("kept", "added"))), portions)
+    return (pizzas.select("order_id", "pizza_id", listed.alias("toppings"))
+            .groupBy("order_id", "pizza_id", "toppings").agg(F.count(F.lit(1)).alias("pizzas")))
+
+
 def pickup_delay(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per runner: pickups and mean minutes from order to pickup.
 
@@ -278,3 +303,7 @@ def run_order_fulfilment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return load(spark, base_dir)
+
+
+def run_kitchen_tickets(spark: SparkSession, base_dir: str) -> DataFrame:
+    return kitchen_tickets(*(read_table(spark, base_dir, f"pizza_{name}") for name in ("customer_orders", "recipes", "toppings")))

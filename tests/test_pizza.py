@@ -93,3 +93,22 @@ def test_load_round_trips_every_row(spark, root, module_name, namespace):
         source = read_table(spark, folder, raw)
         assert written.exceptAll(source).count() == 0
         assert source.exceptAll(written).count() == 0
+
+
+def test_kitchen_tickets(spark):
+    from marketlens.sources.tables import SCHEMAS
+    made_up = [(1, 1, 1, " 2,2", "3, 9 ,x"), (1, 1, 1, "2", "9,3"), (1, 1, 1, "null", "1,1,4"), (1, 1, 7, "1", None), (2, 1, 7, "", "2")]
+    orders = spark.createDataFrame([(*row, dt.datetime(2021, 1, 1)) for row in made_up], SCHEMAS["pizza_customer_orders"])
+    recipes = spark.createDataFrame([(1, "1, 2 ,3")], SCHEMAS["pizza_recipes"])
+    toppings = spark.createDataFrame([(1, "Ham"), (2, " corn"), (3, "olives"), (4, "Feta")], SCHEMAS["pizza_toppings"])
+    got = sorted((r.order_id, r.pizza_id, r.toppings, r.pizzas) for r in pizza.kitchen_tickets(orders, recipes, toppings).collect())
+    assert got == [(1, 1, ["3xHam", " corn", "olives", "Feta"], 1), (1, 1, ["Ham", "2xolives", "9"], 2), (1, 7, [], 1), (2, 7, [" corn"], 1)]
+
+
+def test_kitchen_tickets_count_every_pizza(spark, root):
+    folder = os.path.join(root, "odd")
+    tickets = pizza.run_kitchen_tickets(spark, folder)
+    assert schema_of(tickets) == "order_id bigint, pizza_id int, toppings array<string>, pizzas bigint"
+    rows = tickets.collect()
+    assert len({(r.order_id, r.pizza_id, tuple(r.toppings)) for r in rows}) == len(rows)
+    assert sum(r.pizzas for r in rows) == spark.read.parquet(f"{folder}/pizza_customer_orders.parquet").count()
