@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import components
-from marketlens.llm.storage import persisted, small_side
+from marketlens.llm.storage import least_hashed, persisted, small_side
 
 LEAST_COSINE = 0.98
 TRAINING_ROWS = 20_000
@@ -196,7 +196,7 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSIN
     if n == 0:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                            F.col("vec_id").isNotNull().alias("kept"))
-    sample = _units(nodes.orderBy("address").limit(TRAINING_ROWS).select("vector").toPandas()["vector"])
+    sample = _units(least_hashed(nodes, "address", TRAINING_ROWS).select("vector").toPandas()["vector"])
     index = fit_index(sample, min(MOST_LISTS, math.ceil(n / VECTORS_PER_LIST)), least_cosine)
     found = persisted(_links(nodes.select("label", "node", "copies", "vector"), index, least_cosine))
     groups = components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))

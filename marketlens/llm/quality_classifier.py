@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.storage import persisted
+from marketlens.llm.storage import least_hashed, persisted
 from marketlens.llm.words import text_words
 
 TRAINING_ROWS = 20_000
@@ -123,9 +123,9 @@ def quality_scores(docs: DataFrame, labels: DataFrame, usable: Column,
                 yield pd.DataFrame({"doc_id": part["doc_id"], "row": list(text_statistics(part["text"].tolist()))})
 
     measured = persisted(docs.select("doc_id", "text").mapInPandas(measure, f"doc_id {id_type}, row array<double>"))
-    labelled = (measured.join(labels.filter("quality IN (0, 1)").select("doc_id", "quality"), "doc_id")
-                .filter(usable).orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows)
-                .select("row", "quality").toPandas())
+    usable_labels = labels.filter("quality IN (0, 1)").filter(usable).select("doc_id", "quality")
+    labelled = least_hashed(measured.join(usable_labels, "doc_id"), "doc_id", training_rows).select(
+        "row", "quality").toPandas()
     width = len(BYTE_KINDS) + 6
     rows = np.stack(labelled["row"]) if len(labelled) else np.zeros((0, width))
     trees = fit_trees(rows, labelled["quality"].to_numpy(float))

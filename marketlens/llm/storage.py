@@ -47,6 +47,18 @@ def rewritten(df: DataFrame) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+def least_hashed(rows: DataFrame, key: str, most: int) -> DataFrame:
+    """At most ``most`` rows, those with the least hash of ``key``, in that order.
+
+    Rows are counted first, and only those under a threshold that leaves slightly
+    more than ``most`` are sorted, so tasks send no more than that in all.
+    """
+    share = (1.1 * most + 100) / max(1, rows.count())
+    if share < 1:
+        rows = rows.filter(F.xxhash64(key) < int((2 * share - 1) * 2 ** 63))
+    return rows.orderBy(F.xxhash64(key), key).limit(most)
+
+
 def small_side(lookup: DataFrame) -> DataFrame:
     """``lookup`` marked for broadcast if it has few rows, else as it is (a shuffled join)."""
     few = lookup.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS

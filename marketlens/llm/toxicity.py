@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.llm.storage import least_hashed
 from marketlens.llm.words import text_words
 
 TRAINING_ROWS = 12_000
@@ -112,8 +113,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, usable: Column,
     0.5; repeated rows are kept. Other columns of ``docs`` are not read.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    chosen = (labels.filter("toxic IN (0, 1)").filter(usable).select("doc_id", "toxic")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows))
+    chosen = least_hashed(labels.filter("toxic IN (0, 1)").filter(usable).select("doc_id", "toxic"), "doc_id", training_rows)
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from marketlens.llm import components, embeddings, near_duplicates, quality_classifier, toxicity
+from marketlens.llm import components, embeddings, near_duplicates, quality_classifier, storage, toxicity
 from tests.llm.support import ODD, documents, prose
 
 
@@ -60,6 +60,25 @@ def test_near_duplicates_match_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({*roots.values()})
 
 
+def test_links_hidden_in_a_crowd_are_found(spark):
+    """All documents are 73% similar; each has one partner just over the limit, with an id anywhere."""
+    pick = random.Random(1)
+
+    def new(n):
+        return [f"w{pick.randrange(10 ** 9)}" for _ in range(n)]
+
+    common, ids, texts = new(594), pick.sample(range(500), 500), []
+    for a, b in zip(ids[::2], ids[1::2]):
+        shared = new(16)
+        texts += [(i, " ".join(common + shared + new(93))) for i in (a, b)]
+    sets = {i: _shingles(t) for i, t in texts}
+    for a, b, linked in ((ids[0], ids[1], True), (ids[0], ids[2], False)):
+        assert (100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])) == linked
+    component = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(documents(spark, texts)).collect()}
+    joined = sum(component[a] == component[b] for a, b in zip(ids[::2], ids[1::2]))
+    assert joined >= 0.98 * 250 and len(set(component.values())) >= 250
+
+
 def test_near_duplicates_of_odd_rows(spark):
     docs = documents(spark, ODD)
     rows = Counter((r.doc_id, r.component_id, r.kept) for r in near_duplicates.near_duplicates(docs).collect())
@@ -129,6 +148,29 @@ def test_toxicity_scores_on_held_out_rows(spark):
     assert {r.score for r in none.collect()} == {0.5}
 
 
+def test_terms_that_are_toxic_only_together(spark):
+    """An insult and a group mention, both made up, are harmless apart; the scores learn it from texts."""
+    def has(i):
+        return i % 3 == 0, i % 10 < 4
+
+    def text(i):
+        insult, mention = has(i)
+        words = prose(i, 60).split()
+        return " ".join([*words[:20], *["snarfig"] * insult, *words[20:40], *["Borogovians,"] * mention, *words[40:]])
+
+    labels = spark.createDataFrame([(i, int(all(has(i)))) for i in range(1500)], "doc_id long, toxic int")
+    scores = toxicity.toxicity_scores(documents(spark, [(i, text(i)) for i in range(1500)]), labels, F.col("doc_id") % 7 != 0)
+    held_out = [r for r in scores.collect() if r.doc_id % 7 == 0]
+    assert sum((r.score >= 0.5) == all(has(r.doc_id)) for r in held_out) >= 0.98 * len(held_out)
+
+
+def test_sample_takes_the_least_hashes(spark):
+    rows = spark.range(30_000).selectExpr("id % 29000 AS doc_id")
+    for most in (10, 900, 40_000):
+        want = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).collect()
+        assert storage.least_hashed(rows, "doc_id", most).collect() == want
+
+
 def test_machine_learns_pairs_of_terms(monkeypatch):
     """Either of two terms alone is harmless; together they are not, which no sum of weights tells."""
     numbers = np.random.default_rng(2)
