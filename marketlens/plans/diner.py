@@ -251,7 +251,7 @@ def _promo_points(units: DataFrame) -> Column:
     promo = F.col("price").cast("bigint") * (POINTS_PER_DOLLAR * BONUS_MULTIPLIER)
     per_unit = F.when(in_first_week, promo).otherwise(
         _base_points(F.col("product_name"), F.col("price")))
-    return F.sum(per_unit * F.col("units"))
+    return F.coalesce(F.sum(per_unit * F.col("units")), F.lit(0))  # items without a price earn nothing
 
 
 def promo_points_after_joining(sales: DataFrame, menu: DataFrame, members: DataFrame,
@@ -279,9 +279,9 @@ def promo_points_through_cutoff(sales: DataFrame, menu: DataFrame, members: Data
 def _promo_sql(keep: str) -> str:
     return _JOIN_DATES_SQL + f"""
 SELECT m.customer_id,
-       CAST(SUM(CASE WHEN m.order_date BETWEEN j.join_date AND j.join_date + 6 THEN m.price * 20
-                     WHEN lower(m.product_name) = 'sushi' THEN m.price * 20
-                     ELSE m.price * 10 END) AS BIGINT) AS customer_points
+       CAST(coalesce(SUM(CASE WHEN m.order_date BETWEEN j.join_date AND j.join_date + 6 THEN m.price * 20
+                              WHEN lower(m.product_name) = 'sushi' THEN m.price * 20
+                              ELSE m.price * 10 END), 0) AS BIGINT) AS customer_points
 FROM m JOIN j ON m.customer_id = j.customer_id
 WHERE {keep} GROUP BY m.customer_id
 """

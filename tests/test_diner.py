@@ -125,3 +125,13 @@ def test_load_matches_input_counts(spark, root):
     assert sales.schema.simpleString() == (
         "struct<customer_id:string,order_date:date,product_id:int>")
     assert sales.exceptAll(spark.read.parquet(os.path.join(folder, "diner_sales.parquet"))).count() == 0
+
+
+def test_members_without_a_price_have_no_points(spark):
+    day = dt.date(2021, 1, 5)
+    # Made-up rows: one member who only bought an item that has no price.
+    sales = spark.createDataFrame([("Z", day, 1)], "customer_id string, order_date date, product_id int")
+    menu = spark.createDataFrame([(1, "tea", None)], "product_id int, product_name string, price int")
+    members = spark.createDataFrame([("Z", day)], "customer_id string, join_date date")
+    for points in (diner.promo_points_after_joining, diner.promo_points_through_cutoff):
+        assert [tuple(r) for r in points(sales, menu, members).collect()] == [("Z", 0)]
