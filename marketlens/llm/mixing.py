@@ -114,7 +114,7 @@ def mixture(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS,
     result. Other columns of ``docs`` are not read.
     """
     sized = persisted(docs.select("doc_id", "source", *_sized(docs)))
-    return _with_copies(sized, _source_thresholds(sized, weights, max_repeats)).select(
+    return _with_copies(sized, _source_thresholds(sized, weights, max_repeats), max_repeats).select(
         "doc_id", "size", "source_size", "target", "copies")
 
 
@@ -124,7 +124,7 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS,
     sized = persisted(docs.select("source", *_sized(docs)))
     thresholds = _source_thresholds(sized, weights, max_repeats)
     packed = docs.select(F.struct("*").alias("document"), "source", *_sized(docs))
-    taken = _with_copies(packed, thresholds).filter("copies > 0")
+    taken = _with_copies(packed, thresholds, max_repeats).filter("copies > 0")
     return taken.select("document", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("document.*")
 
 
@@ -133,10 +133,11 @@ def _source_thresholds(sized: DataFrame, weights: tuple[int, ...], max_repeats:
     return small_side(_thresholds(sized, persisted(source_targets(sizes, weights, max_repeats))))
 
 
-def _with_copies(sized: DataFrame, thresholds: DataFrame) -> DataFrame:
+def _with_copies(sized: DataFrame, thresholds: DataFrame, max_repeats: int) -> DataFrame:
     edges = thresholds.withColumnRenamed("source", "edge_source")
     return sized.join(edges, sized["source"].eqNullSafe(edges["edge_source"])).withColumn(
-        "copies", (F.col("repeats") + (F.col("hash") < F.col("threshold")).cast("int")).cast("int"))
+        "copies", F.least(F.col("repeats") + (F.col("hash") < F.col("threshold")).cast("int"),
+                          F.lit(max_repeats)).cast("int"))
 
 
 def run_mixture(spark: SparkSession, folder: str) -> DataFrame:
