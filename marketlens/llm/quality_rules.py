@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.storage import persisted, small_side
+from marketlens.llm.storage import persisted, rewritten, small_side
 
 SPACE = r"[\x20\x09-\x0D]"
 LEAST_WORDS = 50
@@ -119,21 +119,9 @@ def _tail_is_small(rejected: Column, good: Column, limit: float, tests: Column)
     return (rejected <= good * limit) & (tail <= F.log(F.lit(1 - CONFIDENCE) / tests))
 
 
-def certified_cutoffs(labelled: DataFrame, limit: float = MAX_FALSE_REJECTION) -> DataFrame:
-    """One row per stratum with the cutoff of each rule, in thousandths; NULL: the rule rejects nothing.
-
-    ``labelled`` has stratum, quality (1 good, 0 bad) and the statistics of
-    documents that pass the fixed rules. For every rule and stratum the cutoffs
-    are tried from the one that rejects least; a cutoff stands if the exact
-    binomial test refutes that it rejects more than ``limit`` of good documents,
-    with the error shared among all rules and strata (each rule's cutoffs are
-    nested, so a fixed order needs no further share). Of those that stand, the
-    one that parts bad from good best is used, and none if good documents would
-    go for too few bad ones. So all rules together reject at most ``limit``
-    times their number of good documents, in every stratum, with 95%
-    confidence.
-    """
-    values = F.inline(F.array(*[F.struct(F.lit(rule).alias("rule"), _steps(rule).alias("value")) for rule in RULES]))
+def _chosen_cutoffs(labelled: DataFrame, limit: float) -> DataFrame:
+    """Per stratum, the cutoffs that part bad documents from good ones best, as an array with the best rule first."""
+    values = F.inline(F.array(*[F.struct(F.lit(rule).alias("rule"), F.col(rule).alias("value")) for rule in RULES]))
     counts = labelled.select("stratum", "quality", values).groupBy("stratum", "rule", "value").agg(
         F.count_if(F.col("quality") == 1).alias("good"), F.count_if(F.col("quality") == 0).alias("bad"))
     group = Window.partitionBy("stratum", "rule")
@@ -141,15 +129,47 @@ def certified_cutoffs(labelled: DataFrame, limit: float = MAX_FALSE_REJECTION) -
     tried = counts.select(
         "stratum", "rule", "value", F.sum("good").over(group).alias("all_good"),
         F.sum("good").over(from_top).alias("good"), F.sum("bad").over(from_top).alias("bad"))
-    strata = tried.agg(F.count_distinct(F.coalesce(F.col("stratum").cast("string"), F.lit("")))
-                       .alias("n")).select((F.col("n") * len(RULES)).alias("tests"))
     gain = F.col("bad") - GOOD_PER_BAD * F.col("good")
-    best = (tried.filter((gain > 0) & (F.col("good") <= F.col("all_good") * limit))
-            .crossJoin(F.broadcast(strata))  # one row
-            .filter(_tail_is_small(F.col("good"), F.col("all_good"), limit, F.col("tests")))
-            .groupBy("stratum", "rule").agg(F.max_by("value", F.struct(gain, "value")).alias("cutoff")))
-    return best.groupBy("stratum").agg(*[
-        F.min(F.when(F.col("rule") == rule, F.col("cutoff"))).alias(f"{rule}_cutoff") for rule in RULES])
+    best = (tried.filter((gain > 0) & (F.col("good") <= F.col("all_good") * (limit / len(RULES))))
+            .groupBy("stratum", "rule").agg(F.max(F.struct(gain.alias("gain"), "value")).alias("best")))
+    return best.groupBy("stratum").agg(F.sort_array(F.collect_list(F.struct(
+        (-F.col("best.gain")).alias("loss"), "rule", F.col("best.value").alias("cutoff")))).alias("chosen"))
+
+
+def certified_cutoffs(labelled: DataFrame, limit: float = MAX_FALSE_REJECTION) -> DataFrame:
+    """One row per stratum with the cutoff of each rule, in thousandths; NULL: the rule rejects nothing.
+
+    ``labelled`` has doc_id, stratum, quality (1 good, 0 bad) and the statistics of
+    documents that pass the fixed rules; repeated rows count once. One half of the documents
+    chooses a cutoff for every rule, or none if good documents would go for too
+    few bad ones. The other half, held out from this choice, certifies the rules together:
+    the best one alone, the best two, and so on, as long as the exact binomial test refutes
+    that these reject more than ``limit`` of good documents. Each set
+    of rules holds the one before, so this order needs no correction; the error is shared
+    among the strata. So in every stratum all rules together reject at
+    most ``limit`` of good documents, with 95% confidence.
+    """
+    rows = persisted(labelled.select("doc_id", "stratum", "quality", *[_steps(rule).alias(rule) for rule in RULES])
+                     .distinct().withColumn("chooses", F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0))
+    chosen = _chosen_cutoffs(rows.filter("chooses"), limit).withColumnRenamed("stratum", "of_stratum")
+    strata = rows.select("stratum").distinct().agg(F.count("*").alias("tests"))
+    value = F.create_map(*[x for rule in RULES for x in (F.lit(rule), F.col(rule))])
+    rejecting = F.transform("chosen", lambda x: value[x["rule"]] >= x["cutoff"])
+    held_out = rows.filter("NOT chooses AND quality = 1")
+    tried = (held_out.join(small_side(chosen), held_out["stratum"].eqNullSafe(chosen["of_stratum"]))
+             .select("stratum", "chosen", F.array_position(rejecting, True).alias("place"))
+             .groupBy("stratum", "chosen").agg(F.count("*").alias("good"), *[
+                 F.count_if(F.col("place").between(1, n)).alias(f"rejected_{n}") for n in range(1, len(RULES) + 1)])
+             .crossJoin(F.broadcast(strata)))  # one row
+    standing = F.greatest(F.lit(0), *[
+        F.when(_tail_is_small(F.col(f"rejected_{n}"), F.col("good"), limit, F.col("tests")), n)
+        for n in range(1, len(RULES) + 1)])
+    stands = tried.select("stratum", F.slice("chosen", F.lit(1), standing).alias("chosen"))
+
+    def cutoff(rule: str) -> Column:
+        return F.get(F.filter("chosen", lambda x: x["rule"] == rule), F.lit(0))["cutoff"]
+
+    return stands.select("stratum", *[cutoff(rule).alias(f"{rule}_cutoff") for rule in RULES])
 
 
 def _verdict(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
@@ -183,15 +203,14 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, stratum: str = "lang")
 def accepted_documents(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
     """The documents that :func:`quality_verdicts` keeps, with their columns unchanged.
 
-    Texts are not moved: cutoffs come from the statistics alone, and are then
-    applied where the documents are read.
+    Every text is measured once: documents are written with their statistics, and read again
+    when the cutoffs are known. Texts are not shuffled.
     """
-    measured = _flat(docs.select("doc_id", F.col(stratum).alias("stratum"),
-                                 text_statistics(F.col("text")).alias("s")), "s")
+    measured = rewritten(_flat(docs.select(
+        F.struct("*").alias("document"), "doc_id", F.col(stratum).alias("stratum"),
+        text_statistics(F.col("text")).alias("s")), "s"))
     cutoffs = persisted(certified_cutoffs(_labelled(measured, labels)))
-    whole = _flat(docs.select(F.struct("*").alias("document"), F.col(stratum).alias("stratum"),
-                              text_statistics(F.col("text")).alias("s")), "s")
-    return _verdict(whole, cutoffs).filter("kept").select("document.*")
+    return _verdict(measured, cutoffs).filter("kept").select("document.*")
 
 
 def run_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
