@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.storage import persisted, small_side
+from marketlens.llm.storage import joined_by_key, persisted, small_side
 
 # The fixed depth of the template tree: number of tokens, then the leading tokens.
 LEADING_TOKENS = 3
@@ -117,18 +117,18 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     keyed = persisted(lines.select("doc_id", "text_hash", "line", _keys(F.col("words")).alias("keys")))
     every = keyed.filter("keys IS NOT NULL").select("doc_id", "text_hash", "line", "keys.*")
     short = every.filter("short").groupBy("wording").agg(
-        F.count_distinct("doc_id").alias("documents"), F.min("doc_id").alias("first"))
+        F.count_distinct("doc_id").alias("documents"), F.min("doc_id").alias("first"), F.count("*").alias("n"))
     places = every.filter("NOT short")
     wordings = persisted(places.groupBy("wording", "form", "halves").agg(
         F.count("*").alias("n"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last")))
     forms = persisted(wordings.filter("form IS NOT NULL").groupBy("form", "halves").agg(
         F.sum("n").alias("n"), F.min("first").alias("first"), F.max("last").alias("last")))
     by_form = _recurring(forms, "form").select("form", "first").union(_varied_forms(docs, forms))
-    recurring = (wordings.filter("first < last").select("wording", "first")
-                 .union(wordings.select("wording", "form").join(by_form, "form").select("wording", "first"))
-                 .groupBy("wording").agg(F.min("first").alias("first"))
-                 .union(short.filter(F.col("documents") >= SHORT_LINE_DOCUMENTS).select("wording", "first")))
-    return (every.select("doc_id", "text_hash", "line", "wording").join(recurring, "wording")
+    recurring = (wordings.filter("first < last").select("wording", "first", "n")
+                 .union(wordings.select("wording", "form", "n").join(by_form, "form").select("wording", "first", "n"))
+                 .groupBy("wording").agg(F.min("first").alias("first"), F.max("n").alias("n"))
+                 .union(short.filter(F.col("documents") >= SHORT_LINE_DOCUMENTS).select("wording", "first", "n")))
+    return (joined_by_key(every.select("doc_id", "text_hash", "line", "wording"), recurring, "wording")
             .filter(F.col("doc_id").isNull() | (F.col("doc_id") > F.col("first")))
             .groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("line")).alias("dropped")))
 

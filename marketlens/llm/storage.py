@@ -63,3 +63,18 @@ def small_side(lookup: DataFrame) -> DataFrame:
     """``lookup`` marked for broadcast if it has few rows, else as it is (a shuffled join)."""
     few = lookup.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
     return F.broadcast(lookup) if few else lookup
+
+
+def joined_by_key(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Inner join with ``lookup``, which has each key once and in ``n`` how many of ``rows`` hold it.
+
+    Keys that more than one in 50,000 of the joined rows hold are looked up where the rows
+    are; there are fewer than 50,000 of these, whatever the data. All other keys are
+    shuffled, and none of them fills a task.
+    """
+    lookup = persisted(lookup)
+    total = lookup.agg(F.sum("n")).first()[0] or 0
+    common = F.col("n") * BROADCAST_ROWS > total
+    often, rest = F.broadcast(lookup.filter(common).drop("n")), lookup.filter(~common).drop("n")
+    return rows.join(often, key).unionByName(
+        rows.join(often.select(key), key, "left_anti").join(rest, key))
