@@ -7,9 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.storage import persisted
-
 SPANS = "array<struct<start:bigint,end:bigint>>"
+LEDGER = f"blob string, kind string, version int, spans {SPANS}"
 
 
 @dataclass(frozen=True)
@@ -90,12 +89,12 @@ def secrets_by_path(versions: DataFrame, ledger: DataFrame, rules: tuple[Rule, .
 
     ``spans`` holds kind, start and end by start, then in the order of the
     rules. Rows without secrets, NULL texts included, have an empty array;
-    repeated rows are kept.
+    repeated rows are kept, and ledger rows that stand twice count once.
     """
     order = F.create_map(*[F.lit(x) for i, rule in enumerate(rules) for x in (f"{rule.kind}:{rule.version}", i)])
     current = (ledger.withColumn("rank", order[F.concat_ws(":", "kind", "version")])
                .filter(F.col("rank").isNotNull() & (F.size("spans") > 0)))
-    per_blob = current.groupBy("blob").agg(F.sort_array(F.flatten(F.collect_list(F.transform(
+    per_blob = current.groupBy("blob").agg(F.sort_array(F.flatten(F.collect_set(F.transform(
         "spans", lambda s: F.struct(s["start"], F.col("rank"), s["end"], F.col("kind")))))).alias("found"))
     paths = versions.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("blob"))
     return paths.join(per_blob, "blob", "left").select("doc_id", F.transform(
@@ -103,10 +102,24 @@ def secrets_by_path(versions: DataFrame, ledger: DataFrame, rules: tuple[Rule, .
         lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))).alias("spans"))
 
 
+def updated_ledger(versions: DataFrame, folder: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """The ledger kept in ``folder``, after a scan of what it lacks.
+
+    The folder is made on first use. Findings are only ever appended, and each
+    row stands for itself, so a scan that was stopped half-way is taken up by the next one.
+    Let one scan at a time write to a ledger.
+    """
+    spark = versions.sparkSession
+    spark.createDataFrame([], LEDGER).write.mode("ignore").parquet(folder)
+    scan(versions, spark.read.schema(LEDGER).parquet(folder), rules).write.mode("append").parquet(folder)
+    return spark.read.schema(LEDGER).parquet(folder)
+
+
 def run_secret_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Secrets in every document, from a first scan with an empty ledger."""
+    """Secrets in every document; texts that the warehouse's ledger knows are not scanned again."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    found = secrets_by_path(docs, persisted(scan(docs)))
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    found = secrets_by_path(docs, updated_ledger(docs, f"{warehouse}/secret_ledger"))
     listed = F.concat_ws(",", F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
     kinds = F.transform("spans", lambda s: s["kind"])
     counts = [F.size(F.array_remove(kinds, other)) for other in (rule.kind for rule in RULES)]
