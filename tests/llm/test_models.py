@@ -107,6 +107,35 @@ def test_vectors_match_brute_force(spark):
     assert embeddings.near_duplicate_vectors(df.limit(0)).count() == 0
 
 
+def test_vectors_of_any_length_are_linked(spark):
+    numbers = np.random.default_rng(6)
+    rows = [(i, [float(x) for x in numbers.normal(size=8)], 1) for i in range(40)]
+    for length in (3, 20):  # most have eight numbers
+        for copy in range(2):
+            vector = numbers.normal(size=length)
+            first = len(rows)
+            rows += [(first + i, [float(x) for x in vector * (1 + i)], 1) for i in range(2)]
+    rows += [(len(rows), rows[0][1] + [0.0], 1)]  # equal but for its length
+    found = {r.vec_id: (r.n_links, r.component_id) for r in embeddings.near_duplicate_vectors(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    assert [found[i] for i in range(40, 49)] == [(1, 40), (1, 40), (1, 42), (1, 42), (1, 44), (1, 44), (1, 46), (1, 46), (0, 48)]
+
+
+def test_usual_probes_find_nearly_all_links():
+    numbers = np.random.default_rng(7)
+    x = numbers.normal(size=(6000, 64))
+    step = numbers.normal(size=x.shape)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    y = x + 0.19 * step / np.linalg.norm(step, axis=1, keepdims=True)
+    y /= np.linalg.norm(y, axis=1, keepdims=True)
+    linked = (x * y).sum(1) >= 0.98
+    index = embeddings.fit_index(x[::3], 60)
+    usual, exact = index.probes(x, index.reach), index.probes(x)
+    home = index.place(y)[0]
+    assert linked.mean() > 0.9 and usual[np.arange(6000), home][linked].mean() >= 0.99
+    assert exact[np.arange(6000), home][linked].all() and usual.sum() < 0.6 * exact.sum()
+
+
 def test_index_probes_and_tables_miss_nothing():
     numbers = np.random.default_rng(5)
     x = numbers.normal(size=(600, 24))

@@ -83,6 +83,13 @@ def test_mixed_documents_repeat_rows_unchanged(spark):
     assert mixing.mixed_documents(docs.limit(0)).count() == 0
 
 
+def test_no_document_is_taken_more_often_than_allowed(spark):
+    """The small source is taken three times over; its documents without words are no exception."""
+    texts = [(i, prose(i, 40), "en", "b") for i in range(60)] + [(100 + i, "one two" * (i % 2), "en", "a") for i in range(40)]
+    copies = {r.doc_id: r.copies for r in mixing.mixture(documents(spark, texts)).collect()}
+    assert {copies[100 + i] for i in range(40)} == {3}
+
+
 @pytest.fixture(scope="module")
 def tokenizer():
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
