@@ -11,11 +11,12 @@ from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.storage import persisted
+from marketlens.llm.storage import persisted, rewritten
 
 CONTEXT = 4096
 END_OF_TEXT = 1
@@ -95,7 +96,7 @@ def word_encoder(path: str) -> WordEncoder:
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, context: int = CONTEXT) -> DataFrame:
-    """Pieces of at most ``context`` tokens: doc_id, piece, start, length, ids_crc32.
+    """Pieces of at most ``context`` tokens: doc_id, piece, start, length, ids_crc32, ids.
 
     Every text (NULL: empty) is encoded whole and ends with the id 1; only
     longer documents are cut. ``tokenizer`` is the path of a tokenizer file that
@@ -110,13 +111,13 @@ def token_pieces(docs: DataFrame, tokenizer: str, context: int = CONTEXT) -> Dat
             texts = [text or "" for text in batch["text"]]
             for doc_id, ids in zip(batch["doc_id"], encoder.encode(texts)):
                 ids += END_OF_TEXT.to_bytes(ID_BYTES, "little")
-                rows += [(doc_id, i, i * context, len(part) // ID_BYTES, zlib.crc32(part))
+                rows += [(doc_id, i, i * context, len(part) // ID_BYTES, zlib.crc32(part), np.frombuffer(part, "<i4"))
                          for i, part in enumerate(ids[at:at + step] for at in range(0, len(ids), step))]
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInPandas(
-        cut, f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long")
+        cut, f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long, ids array<int>")
 
 
 def plan_sequences(counts: dict[int, int], context: int = CONTEXT) -> list[tuple[int, ...]]:
@@ -177,7 +178,7 @@ def pack(pieces: DataFrame, context: int = CONTEXT) -> DataFrame:
     task. Needs doc_id, piece and length; keeps all columns and adds sequence_id
     and offset. Repeated rows get slots of their own.
     """
-    pieces = persisted(pieces.withColumn("rank_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(RANK_GROUPS))))
+    pieces = rewritten(pieces.withColumn("rank_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(RANK_GROUPS))))
     sizes = persisted(pieces.groupBy("length", "rank_group").agg(F.count("*").alias("n")))
     before = Window.partitionBy("length").orderBy("rank_group").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("length", "rank_group", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("ranks_before"))
@@ -197,7 +198,9 @@ def pack(pieces: DataFrame, context: int = CONTEXT) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, context: int = CONTEXT) -> DataFrame:
-    """Encode, cut and pack documents: doc_id, piece, start, length, ids_crc32, sequence_id, offset.
+    """Encode, cut and pack documents: doc_id, piece, start, length, ids_crc32, ids, sequence_id, offset.
+
+    A sequence is the ``ids`` of its pieces joined in the order of their offsets.
 
     NULL and empty texts are one piece with only the end id. Other columns of
     ``docs`` are not read; an empty table gives an empty result.
@@ -206,6 +209,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, context: int = CONTEXT) -> D
 
 
 def run_packing(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into sequences of 4096 tokens, encoded with the tokenizer in TOKENIZER_DIR."""
-    return pack_documents(spark.read.parquet(f"{folder}/documents.parquet"),
+    """Places of all documents in sequences of 4096 tokens, with checksums of the ids by the tokenizer in TOKENIZER_DIR."""
+    pieces = token_pieces(spark.read.parquet(f"{folder}/documents.parquet"),
                           os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return pack(pieces.drop("ids"))

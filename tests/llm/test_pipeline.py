@@ -28,6 +28,7 @@ def test_pipeline_of_odd_rows_without_extra_columns(spark, tmp_path):
     assert set(seen["near-duplicates"]) == long_enough - {200, 201}
     packed = corpus_pipeline.run(spark, folder).collect()
     assert Counter(r.doc_id for r in packed if r.piece == 0).keys() == seen["source mixing"].keys()
+    assert all(len(r.ids) == r.length for r in packed) and {r.ids[-1] for r in packed if r.length < 4096} == {1}
 
 
 def test_pipeline_of_an_empty_table(spark, tmp_path):

@@ -108,6 +108,7 @@ def test_packing_round_trip(spark, tokenizer):
         own = ids[r.doc_id][r.start:r.start + r.length]
         assert r.start == r.piece * 256 and r.length == len(own)
         assert r.ids_crc32 == zlib.crc32(array("I", own).tobytes())
+        assert r.ids == own
         pieces[r.doc_id].append(r.length)
         sequences[r.sequence_id].append((r.offset, r.length))
     copies = Counter(i for i, *_ in texts)
