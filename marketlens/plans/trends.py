@@ -19,8 +19,8 @@ from marketlens.sources.tables import read_table
 WEEKS_COMPARED = 12
 RESAMPLES = 4000
 INTERVAL = [0.025, 0.975]
-# Sums kept in a task before they are passed on: one row of resamples for each region and side.
-GROUPS_IN_TASK = 1000
+# Sums kept in a task before they are passed on: one row of resamples (32 kB) for each region and side.
+GROUPS_IN_TASK = 50
 # Largest distance of the summed deviations that 95% of flat series stay within.
 LEVEL_SHIFT = 1.358
 
@@ -36,12 +36,12 @@ def _resampled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     for batch in batches:
         for region, is_after, sales, n, seed in batch.itertuples(index=False):
+            if len(sums) >= GROUPS_IN_TASK and (region, is_after) not in sums:
+                yield rows()
+                sums.clear()
             # n equal rows, each drawn from a Poisson distribution, are one draw with mean n.
             times = np.random.default_rng(seed % 2 ** 64).poisson(n, RESAMPLES)
             sums[region, is_after] += sales * np.concatenate(([n], times))
-        if len(sums) > GROUPS_IN_TASK:
-            yield rows()
-            sums.clear()
     if sums:
         yield rows()
 
@@ -52,14 +52,16 @@ def growth_interval(raw: DataFrame, pivot: dt.date = PIVOT, weeks: int = WEEKS_C
     Every resample counts each row as often as a Poisson draw with mean 1 says.
     Draws depend on the rows' contents alone, so neither order nor partitioning
     changes the interval. Equal rows are counted first and drawn together; all
-    resamples are summed in one pass.
+    resamples are summed in one pass. Rows of a region and side stand together, so
+    a task holds few sums at a time and passes each on once, however many regions there are.
     """
     date, span = parse_day_month_year(F.col("week_date")), dt.timedelta(weeks=weeks)
     distinct = (raw.select("region", (date >= F.lit(pivot)).alias("is_after"), F.coalesce("sales", F.lit(0)).alias("sales"),
                            date.alias("date")).filter((F.col("date") >= F.lit(pivot - span)) & (F.col("date") < F.lit(pivot + span)))
                 .groupBy("region", "is_after", "sales").agg(F.count(F.lit(1)).alias("n"))
                 .withColumn("seed", F.xxhash64("region", "is_after", "sales")))
-    sums = distinct.mapInPandas(_resampled, "region string, is_after boolean, sums array<long>")
+    order = ["region", "is_after", "sales"]
+    sums = distinct.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(_resampled, "region string, is_after boolean, sums array<long>")
     each = sums.select(F.explode(F.array("region", F.lit(None))).alias("region"), "is_after",
                        F.posexplode("sums").alias("resample", "total"))
 

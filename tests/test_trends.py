@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from marketlens.plans import mart, trends
@@ -55,6 +56,13 @@ def test_interval_does_not_depend_on_partitioning(spark):
     assert by_region["C"][1:] == (0, 50, None, None, None) and by_region["D"][1:] == (0, 0, None, None, None)
 
 
+def test_sums_of_many_regions_are_passed_on_in_small_parts():
+    batch = pd.DataFrame([(f"R{i}", True, 10, 1, i) for i in range(400)], columns=["region", "is_after", "sales", "n", "seed"])
+    parts = list(trends._resampled(iter([batch])))
+    assert max(map(len, parts)) <= 50
+    assert [region for part in parts for region in part["region"]] == list(batch["region"])
+
+
 def test_levels_find_a_planted_shift(spark):
     pick = random.Random(5)
     rows = [("A", "Online", week, 1000 + pick.randint(-50, 50) + (400 if week >= 14 else 0)) for week in range(26)]
