@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.text import normalised
+from marketlens.llm.storage import joined_by_key
 from marketlens.plans.bank import DEPOSIT, PURCHASE, WITHDRAWAL
 from marketlens.sources.catalog import ensure_namespace, replace_table
 from marketlens.sources.tables import read_table
@@ -84,13 +85,17 @@ def checked_entries(ledger: DataFrame, nodes: DataFrame) -> DataFrame:
     """Ledger entries as written, with the list of their problems.
 
     ``type``: neither deposit, purchase nor withdrawal, spacing and case aside;
-    ``amount``: NULL; ``customer``: without any node allocation.
+    ``amount``: NULL; ``customer``: without any node allocation. Entries of customers
+    with very many are looked up where they stand, so no customer's entries meet in one task.
     """
-    customers = nodes.select("customer_id").distinct().withColumn("allocated", F.lit(True))
+    allocated = nodes.select("customer_id").distinct().withColumn("allocated", F.lit(True))
+    customers = ledger.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n")).join(allocated, "customer_id", "left")
+    placed = joined_by_key(ledger, customers, "customer_id").unionByName(
+        ledger.filter("customer_id IS NULL").withColumn("allocated", F.lit(None).cast("boolean")))
     known_type = F.coalesce(normalised(F.col("txn_type")).isin(DEPOSIT, PURCHASE, WITHDRAWAL), F.lit(False))
     problems = F.array_compact(F.array(
         F.when(~known_type, TYPE), F.when(F.col("txn_amount").isNull(), AMOUNT), F.when(F.col("allocated").isNull(), CUSTOMER)))
-    return ledger.join(customers, "customer_id", "left").select(*ledger.columns, problems.alias("problems"))
+    return placed.select(*ledger.columns, problems.alias("problems"))
 
 
 def audit_ledger(ledger: DataFrame, nodes: DataFrame, namespace: str = "bank") -> DataFrame:

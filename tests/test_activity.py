@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketlens.plans import activity
 from marketlens.sources.tables import SCHEMAS, read_table
@@ -69,3 +70,21 @@ def test_audit_splits_every_entry_once(spark, root):
     assert clean.count() + aside.count() == read_table(spark, folder, "bank_transactions").count()
     assert {r.txn_type for r in clean.select("txn_type").distinct().collect()} <= {"deposit", "purchase", "withdrawal"}
     assert aside.filter("size(problems) = 0").count() == 0
+
+
+def test_entries_of_one_customer_do_not_meet_in_one_task(spark):
+    day = dt.date(2020, 1, 1)
+    # Made-up ledger in which one customer and entries without a customer hold most rows.
+    rows = [(1, day, "deposit", 1)] * 2000 + [(None, day, "deposit", 1)] * 500 + [(i, day, "deposit", 1) for i in range(2, 60)]
+    nodes = spark.createDataFrame([(i, 1, 1, day, day) for i in range(50)], SCHEMAS["bank_customer_nodes"])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        checked = activity.checked_entries(_ledger(spark, rows).repartition(4), nodes)
+        found = checked.select("customer_id", "problems", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len(found) == len(rows)
+    assert all(r.problems == ([] if r.customer_id and r.customer_id < 50 else ["customer"]) for r in found)
+    for customer in (1, None):
+        assert len({r.task for r in found if r.customer_id == customer}) == 4
