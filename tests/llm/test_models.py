@@ -33,6 +33,22 @@ def test_components_of_chains_stars_and_pairs(spark):
     assert len(found) == len(nodes)
 
 
+def test_components_of_many_links_are_found_in_rounds(spark, monkeypatch):
+    monkeypatch.setattr(components, "FEW_LINKS", 0)
+    test_components_of_chains_stars_and_pairs(spark)
+
+
+def test_few_links_take_few_jobs(spark):
+    """Every job leaves its plan with the driver."""
+    links = spark.createDataFrame([(i, i + 1) for i in range(60)], "a long, b long")
+    spark.sparkContext.setJobGroup("few links", "")
+    try:
+        assert components.components(links).count() == 61
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("few links")) <= 8
+
+
 def _shingles(text):
     words = (text or "").encode().translate(bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))).split()
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
