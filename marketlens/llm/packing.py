@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,9 +20,11 @@ from marketlens.llm.storage import persisted, rewritten
 
 CONTEXT = 4096
 END_OF_TEXT = 1
-CACHED_WORDS = 500_000
+# With their ids about 70 MB in each Python worker.
+CACHED_WORDS = 400_000
 WORDS_IN_ROW = 500
-TEXTS_AT_ONCE = 500
+# Texts are split into words so many at a time; their words take ten times that.
+BYTES_AT_ONCE = 2_000_000
 SPECIAL = b"<|"
 # A stop or comma between a Latin letter and white space; after anything else it may belong to a run of marks.
 LONE_MARK = re.compile(rb"([a-z]|\xc3[\xa0-\xb6\xb8-\xbf])([.,])(?=[ \n])")
@@ -37,7 +39,7 @@ class WordEncoder:
     letters and runs of marks apart, as the word-level ones do. Plain words are
     encoded in long rows, which is faster than one by one, and a full stop or
     comma after a letter is a word of its own. Words met after the cache has
-    filled up are forgotten after each group of texts.
+    filled up are forgotten after each call.
     """
 
     def __init__(self, path: str):
@@ -64,18 +66,17 @@ class WordEncoder:
                 self.words[word] = ids[start:end].tobytes()
                 start = end
 
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        for at in range(0, len(texts), TEXTS_AT_ONCE):
-            split = [_words(text.encode("utf-8", "replace")) for text in texts[at:at + TEXTS_AT_ONCE]]
-            new = set().union(*split).difference(self.words)
-            letters = [word for word in new if _letters_only(word)]
-            self._encode_letters(letters)
-            self._encode_each(list(new.difference(letters)))
-            for words in split:
-                yield b"".join(map(self.words.__getitem__, words))
-            if len(self.words) > CACHED_WORDS:
-                for word in new:
-                    del self.words[word]
+    def encode(self, texts: list[str]) -> list[bytes]:
+        split = [_words(text.encode("utf-8", "replace")) for text in texts]
+        new = set().union(*split).difference(self.words)
+        letters = [word for word in new if _letters_only(word)]
+        self._encode_letters(letters)
+        self._encode_each(list(new.difference(letters)))
+        encoded = [b"".join(map(self.words.__getitem__, words)) for words in split]
+        if len(self.words) > CACHED_WORDS:
+            for word in new:
+                del self.words[word]
+        return encoded
 
 
 def _words(text: bytes) -> list[bytes]:
@@ -103,20 +104,31 @@ def token_pieces(docs: DataFrame, tokenizer: str, context: int = CONTEXT) -> Dat
     all executors can read.
     """
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer)
         step = context * ID_BYTES
         for batch in batches:
-            rows = []
-            texts = [text or "" for text in batch["text"]]
-            for doc_id, ids in zip(batch["doc_id"], encoder.encode(texts)):
-                ids += END_OF_TEXT.to_bytes(ID_BYTES, "little")
-                rows += [(doc_id, i, i * context, len(part) // ID_BYTES, zlib.crc32(part), np.frombuffer(part, "<i4"))
-                         for i, part in enumerate(ids[at:at + step] for at in range(0, len(ids), step))]
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
+            rows = max(1, batch.num_rows * BYTES_AT_ONCE // max(1, batch.nbytes))
+            for at in range(0, batch.num_rows, rows):
+                part = batch.slice(at, rows)
+                pieces, of_row, numbers = [], [], []
+                for row, ids in enumerate(encoder.encode([text or "" for text in part["text"].to_pylist()])):
+                    ids += END_OF_TEXT.to_bytes(ID_BYTES, "little")
+                    own = [ids[start:start + step] for start in range(0, len(ids), step)]
+                    pieces += own
+                    of_row += [row] * len(own)
+                    numbers += range(len(own))
+                lengths = np.array([len(piece) // ID_BYTES for piece in pieces])
+                ends = np.append(0, lengths.cumsum()).astype("int32")
+                lists = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(pieces), "<i4"))
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"].take(pa.array(of_row)), pa.array(numbers, "int32"),
+                     pa.array(np.array(numbers) * context), pa.array(lengths),
+                     pa.array([zlib.crc32(piece) for piece in pieces], "int64"), lists],
+                    ["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(
+    return docs.select("doc_id", "text").mapInArrow(
         cut, f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long, ids array<int>")
 
 

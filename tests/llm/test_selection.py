@@ -123,6 +123,18 @@ def test_packing_round_trip(spark, tokenizer):
     assert len(sequences) <= -(-total // 256) * 1.02 + 1
 
 
+def test_encoder_keeps_no_more_words_than_its_cache_holds(tokenizer, monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(packing, "CACHED_WORDS", 100)
+    whole, encoder = Tokenizer.from_file(tokenizer), packing.WordEncoder(tokenizer)
+    for start in range(0, 1000, 40):
+        texts = [f"same words, then word{start + i} and {start + i}." for i in range(40)]
+        for text, ids in zip(texts, encoder.encode(texts)):
+            assert array("I", ids).tolist() == whole.encode(text, add_special_tokens=False).ids
+        assert len(encoder.words) <= 100
+
+
 def test_plan_of_many_equal_lengths_stays_small():
     plan = packing.plan_sequences({3000: 10 ** 9, 1000: 2 * 10 ** 9, 96: 5 * 10 ** 8, 1: 7})
     assert len(plan) < 20
