@@ -27,7 +27,8 @@ WORDS_IN_ROW = 500
 BYTES_AT_ONCE = 2_000_000
 SPECIAL = b"<|"
 # A stop or comma between a Latin letter and white space; after anything else it may belong to a run of marks.
-LONE_MARK = re.compile(rb"([a-z]|\xc3[\xa0-\xb6\xb8-\xbf])([.,])(?=[ \n])")
+# The mark comes first in the pattern, since it is rarer than letters and found faster.
+LONE_MARK = re.compile(rb"[.,](?=[ \n])(?:(?<=[a-z].)|(?<=\xc3[\xa0-\xb6\xb8-\xbf].))")
 RANK_GROUPS = 256
 ID_BYTES = 4
 
@@ -36,9 +37,10 @@ class WordEncoder:
     """Token ids (little-endian 32-bit) of words between ASCII white space, encoded once each.
 
     Exact for tokenizers that ignore case, drop white space and keep runs of
-    letters and runs of marks apart, as the word-level ones do. Plain words are
-    encoded in long rows, which is faster than one by one, and a full stop or
-    comma after a letter is a word of its own. Words met after the cache has
+    letters and runs of marks apart, as the word-level ones do. Words of ASCII
+    letters need no other step than the model's, those of any letters are encoded
+    in long rows, which is faster than one by one, and a full stop or comma after
+    a letter is a word of its own. Words met after the cache has
     filled up are forgotten after each call.
     """
 
@@ -49,6 +51,11 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.words: dict[bytes, bytes] = {}
 
+    def _encode_ascii(self, words: list[bytes]) -> None:
+        tokenize = self.tokenizer.model.tokenize
+        for word in words:
+            self.words[word] = array("I", [token.id for token in tokenize(word.lower().decode("ascii"))]).tobytes()
+
     def _encode_each(self, words: list[bytes]) -> None:
         texts = [word.decode("utf-8") for word in words]
         for word, ids in zip(words, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
@@ -69,9 +76,12 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [_words(text.encode("utf-8", "replace")) for text in texts]
         new = set().union(*split).difference(self.words)
-        letters = [word for word in new if _letters_only(word)]
+        plain = [word for word in new if word.isalpha()]  # of bytes, only ASCII letters are
+        others = new.difference(plain)
+        letters = [word for word in others if _letters_only(word)]
+        self._encode_ascii(plain)
         self._encode_letters(letters)
-        self._encode_each(list(new.difference(letters)))
+        self._encode_each(list(others.difference(letters)))
         encoded = [b"".join(map(self.words.__getitem__, words)) for words in split]
         if len(self.words) > CACHED_WORDS:
             for word in new:
@@ -82,12 +92,12 @@ class WordEncoder:
 def _words(text: bytes) -> list[bytes]:
     if SPECIAL in text:  # special tokens are spelt in lower case; others must stay as they are
         return text.split()
-    return LONE_MARK.sub(rb"\1 \2", text.lower()).split()
+    return LONE_MARK.sub(rb" \g<0>", text.lower()).split()
 
 
 def _letters_only(word: bytes) -> bool:
-    """Whether the tokenizer sees one run of letters, also after lower-casing."""
-    return word.isalpha() or not word.isascii() and word.decode("utf-8").lower().isalpha()
+    """Whether the tokenizer sees one run of letters, not all ASCII, also after lower-casing."""
+    return not word.isascii() and word.decode("utf-8").lower().isalpha()
 
 
 @lru_cache(maxsize=1)
