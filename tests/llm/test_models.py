@@ -95,6 +95,20 @@ def test_links_hidden_in_a_crowd_are_found(spark):
     assert joined >= 0.98 * 250 and len(set(component.values())) >= 250
 
 
+def test_sets_of_connected_documents_are_not_compared_again(spark, monkeypatch):
+    sizes, confirmed = [], near_duplicates._confirmed
+
+    def counted(pairs, sets, rows):
+        sizes.append(sets.count())
+        return confirmed(pairs, sets, rows)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", counted)
+    texts = [(i, prose(i // 2, 60) + " end" * (i % 2)) for i in range(40)]
+    rows = near_duplicates.near_duplicates(documents(spark, texts)).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: i - i % 2 for i in range(40)}
+    assert sizes[1] == 40 and sizes[-1] == 0
+
+
 def test_near_duplicates_of_odd_rows(spark):
     docs = documents(spark, ODD)
     rows = Counter((r.doc_id, r.component_id, r.kept) for r in near_duplicates.near_duplicates(docs).collect())
