@@ -109,6 +109,72 @@ def test_sets_of_connected_documents_are_not_compared_again(spark, monkeypatch):
     assert sizes[1] == 40 and sizes[-1] == 0
 
 
+def test_rows_of_many_ids_are_found_without_moving_the_others(spark, monkeypatch):
+    monkeypatch.setattr(storage, "BROADCAST_ROWS", 10)
+    moved = []
+    rows = spark.range(-5000, 5000).select("id", F.lit("text").alias("text"))
+    join = type(rows).join
+
+    def counted(self, other, on=None, how=None):
+        if isinstance(on, str):
+            moved.append(self.count())
+        return join(self, other, on, how)
+
+    monkeypatch.setattr(type(rows), "join", counted)
+    found = storage.rows_of_ids(rows, spark.range(-300, 300, 3), "id").collect()
+    assert sorted(r.id for r in found) == list(range(-300, 300, 3))
+    assert 200 <= moved[0] <= 1200
+
+
+def _hash_sets(spark, sets, unread=()):
+    """Rows as the search for near-duplicates keeps them; reading the whole sets of ``unread`` nodes fails."""
+    rows = []
+    for node, own in sets.items():
+        own = np.array(sorted(own), np.uint64)
+        rows.append((node, None if node in unread else own.tobytes(), (own >> np.uint64(48)).astype(np.uint16).tobytes()))
+    return spark.createDataFrame(rows, "node long, hashes binary, beginnings binary")
+
+
+def _hashes(n, bits):
+    pick = random.Random(bits)
+    return [pick.getrandbits(bits) for _ in range(n)]
+
+
+def test_whole_sets_are_read_only_where_their_beginnings_agree(spark):
+    hashes = _hashes(150, 64)
+    sets = _hash_sets(spark, {1: hashes[:100], 2: hashes[10:110], 3: hashes[50:]}, unread=[3])
+    pairs = spark.createDataFrame([(1, 2), (1, 3), (2, 3)], "a long, b long")
+    assert [tuple(r) for r in near_duplicates._confirmed(pairs, sets, 3).collect()] == [(1, 2)]
+
+
+def test_pairs_are_confirmed_at_the_exact_limit(spark):
+    """Hashes of 48 bits all begin alike, so only whole sets can tell."""
+    for bits in (64, 48):
+        hashes = _hashes(600, bits)
+        sets = {0: hashes[:400]} | {i: hashes[i:400 + i % 2 * i] for i in range(1, 160)}
+        pairs = [(0, i) for i in range(1, 160)]
+        linked = {(a, b) for a, b in pairs
+                  if 100 * len({*sets[a]} & {*sets[b]}) >= 75 * len({*sets[a]} | {*sets[b]})}
+        assert (0, 100) in linked and (0, 102) not in linked
+        found = near_duplicates._confirmed(spark.createDataFrame(pairs, "a long, b long"), _hash_sets(spark, sets), 160)
+        assert {tuple(r) for r in found.collect()} == linked
+
+
+def test_sketches_tell_similar_sets_from_others():
+    numbers = np.random.default_rng(7)
+
+    def matches(shared):
+        both = numbers.integers(0, 2 ** 64, 1000, dtype=np.uint64)
+        drawn = [near_duplicates.signature(np.sort(own)) for own in (both[:500 + shared // 2], both[500 - shared // 2:])]
+        some, other = (np.frombuffer(near_duplicates.sketch(own), np.uint8)[None] for own in drawn)
+        found = near_duplicates.sketch_matches(some, other)[0]
+        assert found == (drawn[0][:128] % 16 == drawn[1][:128] % 16).sum()
+        return found
+
+    assert min(matches(760) for _ in range(200)) >= near_duplicates.LEAST_SKETCH_MATCHES
+    assert max(matches(200) for _ in range(200)) < near_duplicates.LEAST_SKETCH_MATCHES
+
+
 def test_near_duplicates_of_odd_rows(spark):
     docs = documents(spark, ODD)
     rows = Counter((r.doc_id, r.component_id, r.kept) for r in near_duplicates.near_duplicates(docs).collect())
